@@ -60,4 +60,4 @@ def exclude_known(df: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataF
     run time) chooses the join from measured sizes.
     """
     keys = list(keys)
-    return df.join(known.select(*keys), keys, "left_anti")
+    return df.join(known.select(*keys), keys, "left_anti").select(*df.columns)

@@ -81,3 +81,24 @@ def payload_columns(value: str = "value") -> list:
 def parse_messages(df: DataFrame) -> DataFrame:
     """partition, offset, timestamp, the payload fields and `_corrupt_record`, one row per message."""
     return df.select("partition", "offset", "timestamp", *payload_columns("value"))
+
+
+def message_rejects(df: DataFrame) -> DataFrame:
+    """Messages the stream job sets aside: partition, offset, payload text and reason codes.
+
+    A message is rejected when its payload is corrupt (not UTF-8, not one JSON object, or
+    an `index` that is not a 32-bit JSON integer) or when it has no post key. An empty
+    string is a key.
+    """
+    text = F.col("value").cast("string")
+    p = df.select("partition", "offset", text.alias("payload"), "value", *payload_columns("value"))
+    loose = F.from_json(F.col("payload"), f"{CORRUPT} STRING, index VARIANT", STRICT_JSON)
+    not_utf8 = F.col("value").isNotNull() & ~F.is_valid_utf8(F.col("payload"))
+    malformed = (F.col("value").isNull() | loose.isNull() | loose[CORRUPT].isNotNull()
+                 | ~starts_object(F.col("payload")))
+    errors = (F.when(not_utf8, F.array(F.lit("invalid_utf8")))
+              .when(malformed, F.array(F.lit("malformed_json")))
+              .when(F.col(CORRUPT).isNotNull(), F.array(F.lit("index_not_int32")))
+              .otherwise(F.array(F.lit("missing_unique_id"))))
+    bad = F.col(CORRUPT).isNotNull() | F.col("unique_id").isNull()
+    return p.filter(bad).select("partition", "offset", "payload", errors.alias("errors"))
