@@ -7,6 +7,7 @@ which on a cluster is shared storage that survives the loss of any executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,20 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for job output and checkpoints: the session's `spark.checkpoint.dir`."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder for job output and checkpoints: the session's `spark.checkpoint.dir`.
+
+    On a cluster the setting is required. A local-mode session without it gets a fresh
+    temporary folder, set as its checkpoint directory, since there every task shares
+    the machine's disk.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output and checkpoints")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output and checkpoints")
+        root = tempfile.mkdtemp(prefix="postlake-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

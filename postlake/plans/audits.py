@@ -82,3 +82,45 @@ def lake_sink_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return (both.filter(F.col("_l").isNull() | F.col("_s").isNull())
             .select("unique_id", F.when(F.col("_l").isNotNull(), F.lit("lake_only")).otherwise(F.lit("sink_only"))
                     .alias("side")))
+
+
+# ---- reference SQL (DuckDB) stating what the queries above return --------------------------
+
+SINK_KEY_DEFECTS_SQL = """
+SELECT unique_id, count(*) AS "rows", count(DISTINCT post_sink) AS distinct_rows,
+       count(DISTINCT batch_id) AS batches, min(batch_id) AS first_batch, max(batch_id) AS last_batch
+FROM post_sink GROUP BY unique_id
+HAVING count(*) > 1 OR unique_id IS NULL
+"""
+
+SINK_ROWS_PER_BATCH_SQL = """
+WITH loaded AS (SELECT batch_id, count(*) AS "rows", count(DISTINCT unique_id) AS keys,
+                       count(*) FILTER (WHERE unique_id IS NULL) AS null_keys
+                FROM post_sink GROUP BY batch_id),
+allocated AS (SELECT batch_id, min(query_id) AS query_id, min(epoch_id) AS epoch_id
+              FROM load_ledger GROUP BY batch_id)
+SELECT coalesce(l.batch_id, a.batch_id) AS batch_id, coalesce(l."rows", 0) AS "rows",
+       coalesce(l.keys, 0) AS keys, coalesce(l.null_keys, 0) AS null_keys, a.query_id, a.epoch_id
+FROM loaded l FULL OUTER JOIN allocated a ON l.batch_id = a.batch_id
+"""
+
+LEDGER_DEFECTS_SQL = """
+WITH dup AS (
+  SELECT 'duplicate_row' AS kind, query_id, epoch_id, batch_id, count(*) AS occurrences
+  FROM load_ledger GROUP BY ALL HAVING count(*) > 1),
+missing_batch AS (
+  SELECT 'missing_batch' AS kind, NULL::VARCHAR AS query_id, NULL::BIGINT AS epoch_id, b AS batch_id,
+         0::BIGINT AS occurrences
+  FROM (SELECT unnest(generate_series(1, (SELECT max(batch_id) FROM load_ledger))) AS b)
+  WHERE b NOT IN (SELECT batch_id FROM load_ledger)),
+reused AS (
+  SELECT 'reused_batch' AS kind, NULL::VARCHAR, NULL::BIGINT, batch_id,
+         count(DISTINCT (query_id, epoch_id)) AS occurrences
+  FROM load_ledger GROUP BY batch_id HAVING count(DISTINCT (query_id, epoch_id)) > 1),
+epochs AS (SELECT query_id, unnest(generate_series(0, max(epoch_id))) AS e FROM load_ledger GROUP BY query_id),
+missing_epoch AS (
+  SELECT 'missing_epoch' AS kind, query_id, e AS epoch_id, NULL::BIGINT AS batch_id, 0::BIGINT AS occurrences
+  FROM epochs WHERE (query_id, e) NOT IN (SELECT (query_id, epoch_id) FROM load_ledger))
+SELECT * FROM dup UNION ALL SELECT * FROM missing_batch UNION ALL SELECT * FROM reused
+UNION ALL SELECT * FROM missing_epoch
+"""

@@ -98,3 +98,10 @@ def merge_latest_post_versions(spark: SparkSession, root: str, batch_id: int = 4
 def current_batch_number_query(spark: SparkSession, root: str) -> DataFrame:
     """The latest batch number of the ledger, 0 when it is empty."""
     return current_batch_number(catalog.read(spark, root, "load_ledger"))
+
+
+# ---- reference SQL (DuckDB) stating what the queries above return --------------------------
+
+LATEST_BATCH_NUMBER_SQL = """
+SELECT CAST(coalesce(max(batch_id), 0) AS BIGINT) AS batch_id FROM load_ledger
+"""

@@ -168,3 +168,22 @@ def outlier_category_values(spark: SparkSession, root: str) -> DataFrame:
     c = stream_clean_rows(spark, root).filter(F.col("category_outlier").isNotNull())
     return c.groupBy("category_outlier").agg(F.count(F.lit(1)).alias("messages"),
                                              F.count_distinct("unique_id").alias("posts"))
+
+
+# ---- reference SQL (DuckDB) stating what the queries above return --------------------------
+
+PARTITION_OFFSET_GAPS_SQL = """
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       count(DISTINCT "offset") AS records,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing,
+       count(*) - count(DISTINCT "offset") AS copies
+FROM post_messages GROUP BY topic, "partition"
+"""
+
+LATE_MESSAGES_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM post_messages),
+h AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high FROM r)
+SELECT topic, "partition", "offset", "timestamp", epoch_us(high) - epoch_us("timestamp") AS lateness_us
+FROM h WHERE epoch_us(high) - epoch_us("timestamp") > 3600000000
+"""

@@ -153,3 +153,97 @@ def impute_category_classifier(spark: SparkSession, root: str) -> DataFrame:
     from postlake.operators.classify import impute_categories
 
     return impute_categories(_source(spark, root))
+
+
+# ---- reference SQL (DuckDB) stating what the queries above return --------------------------
+
+_ALLOWED_LIST = ", ".join(f"'{c}'" for c in ALLOWED_CATEGORIES)
+_COUNT_TEXT = r"regexp_replace(follower_count, '^\s+|\s+$', '', 'g')"
+_COUNT_VALUE = rf"""CASE WHEN regexp_full_match({_COUNT_TEXT}, '[0-9]{{1,12}}(\.[0-9]{{1,6}})?[kKmM]?')
+    THEN CAST(floor(CAST(regexp_extract({_COUNT_TEXT}, '^[0-9]+(\.[0-9]+)?', 0) AS DECIMAL(18,6))
+         * CASE lower(right({_COUNT_TEXT}, 1)) WHEN 'k' THEN 1000 WHEN 'm' THEN 1000000 ELSE 1 END) AS BIGINT)
+    END"""
+
+FOLLOWER_COUNTS_SQL = f"""
+SELECT "index", follower_count, {_COUNT_VALUE} AS followers FROM post_source
+"""
+
+SUFFIX_EXPANSION_AS_CODED_SQL = """
+SELECT "index", follower_count,
+       CASE WHEN suffix(follower_count, 'k') THEN replace(follower_count, 'k', '000')
+            WHEN suffix(follower_count, 'M') THEN replace(follower_count, 'M', '000000')
+            ELSE follower_count END AS expanded
+FROM post_source
+"""
+
+DESCRIPTIONS_WITHOUT_PLACEHOLDERS_SQL = """
+SELECT "index", CASE WHEN description IN ('No description available Story format', '') THEN NULL
+                     ELSE description END AS description
+FROM post_source
+"""
+
+TAGS_WITHOUT_COMMAS_SQL = """
+SELECT "index", replace(tag_list, ',', '') AS tag_list FROM post_source
+"""
+
+ALLOWED_CATEGORY_OR_NULL_SQL = f"""
+SELECT "index", CASE WHEN category IN ({_ALLOWED_LIST}) THEN category END AS category FROM post_source
+"""
+
+REJECTED_CATEGORY_TEXT_SQL = f"""
+SELECT "index", CASE WHEN category NOT IN ({_ALLOWED_LIST}) THEN category END AS category_outlier FROM post_source
+"""
+
+CATEGORY_AS_LIST_SQL = f"""
+SELECT "index", CASE WHEN category IN ({_ALLOWED_LIST}) THEN [category] END AS category FROM post_source
+"""
+
+SOURCE_ROWS_AT_POSITIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY "index") - 1 + 37 AS BIGINT) AS position, *
+FROM (SELECT * FROM post_source ORDER BY "index" LIMIT 5 OFFSET 37)
+"""
+
+_TAGS = r"""
+  SELECT DISTINCT "index", unique_id, category, tag FROM (
+    SELECT "index", unique_id, category,
+           lower(regexp_replace(unnest(string_split(coalesce(tag_list, ''), ',')), '^\s+|\s+$', '', 'g')) AS tag
+    FROM post_source)
+  WHERE tag <> '' AND tag <> 'no tags'
+"""
+
+TAG_FREQUENCY_SQL = f"""
+WITH tags AS ({_TAGS})
+SELECT tag, count(*) AS "rows", count(DISTINCT unique_id) AS posts FROM tags GROUP BY tag
+"""
+
+TOP_TAGS_PER_CATEGORY_SQL = f"""
+WITH tags AS ({_TAGS}),
+counts AS (SELECT category, tag, count(*) AS "rows" FROM tags WHERE category IN ({_ALLOWED_LIST})
+           GROUP BY category, tag),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY "rows" DESC, tag) AS INTEGER) AS "rank"
+           FROM counts)
+SELECT category, "rank", tag, "rows" FROM ranked WHERE "rank" <= 5
+"""
+
+POSTER_POST_COUNTS_SQL = f"""
+SELECT poster_name, count(*) AS "rows", count(DISTINCT unique_id) AS posts, max({_COUNT_VALUE}) AS max_followers
+FROM post_source WHERE poster_name IS NOT NULL GROUP BY poster_name
+"""
+
+SHARED_IMAGES_SQL = """
+SELECT image_src, count(DISTINCT unique_id) AS posts, count(*) AS "rows"
+FROM post_source
+WHERE unique_id IS NOT NULL AND image_src IS NOT NULL AND image_src <> 'no-image'
+GROUP BY image_src HAVING count(DISTINCT unique_id) >= 2
+"""
+
+IMAGE_LINKED_CLUSTERS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT unique_id AS node, image_src AS via FROM post_source
+  WHERE unique_id IS NOT NULL AND image_src IS NOT NULL AND image_src <> 'no-image'),
+pairs AS (SELECT DISTINCT a.node AS a, b.node AS b FROM links a JOIN links b USING (via)),
+reach(a, b) AS (SELECT a, b FROM pairs UNION SELECT r.a, p.b FROM reach r JOIN pairs p ON r.b = p.a),
+comp AS (SELECT a AS unique_id, min(b) AS cluster_id FROM reach GROUP BY a)
+SELECT unique_id, cluster_id, CAST(count(*) OVER (PARTITION BY cluster_id) AS BIGINT) AS cluster_size
+FROM comp QUALIFY count(*) OVER (PARTITION BY cluster_id) >= 2
+"""

@@ -64,3 +64,17 @@ def batch_number(spark: SparkSession, ledger: str, query_id: str, epoch_id: int)
                                   F.lit(number).cast("bigint").alias("batch_id"))
     append_table(entry, ledger)
     return number
+
+
+def assign_numbers(spark: SparkSession, ledger: str, requests: DataFrame) -> DataFrame:
+    """Grant numbers to requests (request, query_id, epoch_id) and append the new pairs to the ledger.
+
+    Returns request, query_id, epoch_id and batch_id for every request, looked up in the
+    ledger after the append, so the result is exactly what the ledger records.
+    """
+    granted = grant_numbers(read_ledger(spark, ledger), requests)
+    fresh = (granted.filter("granted").groupBy("query_id", "epoch_id")
+             .agg(F.min("batch_id").alias("batch_id")))
+    append_table(fresh, ledger)
+    recorded = grant_numbers(read_ledger(spark, ledger), requests)
+    return recorded.select(F.col("request").cast("int"), "query_id", "epoch_id", "batch_id")
