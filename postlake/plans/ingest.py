@@ -15,14 +15,12 @@ from postlake import catalog
 from postlake.domain import CONTRACT_FIELDS
 from postlake.functions import hour_of
 from postlake.functions.json import to_messages
-from postlake.operators.contract import contract_columns, is_json_content_type
+from postlake.operators.contract import check_contract, is_json_content_type
 
 
 def check_submissions(submissions: DataFrame) -> DataFrame:
     """Every submission with `accepted`, the coerced fields (when accepted) and `errors` (when not)."""
-    body = F.col("body")
-    checked = submissions.select("request_id", "received_at", "content_type", body.alias("payload"),
-                                 *contract_columns(body))
+    checked = check_contract(submissions, "body", keep=("request_id", "received_at", "content_type"))
     json_type = is_json_content_type(F.col("content_type"))
     return (checked
             .withColumn("errors", F.when(~json_type, F.array(F.lit("body"))).otherwise(F.col("errors")))

@@ -17,7 +17,7 @@ from postlake.operators import exclude_known, first_by_key, last_by_key, split_n
 from postlake.plans.cleaning import clean_stream
 from postlake.plans.messages import stream_clean_rows
 from postlake.sources import append_table, lake_lines, overwrite_table
-from postlake.sources.json_options import STRICT_JSON, starts_object
+from postlake.sources.lake import parse_lake_lines
 from postlake.streaming.ledger import batch_number, current_batch_number, read_ledger
 from postlake.streaming.load import new_rows, read_sink
 
@@ -51,10 +51,8 @@ def lake_posts(objects: DataFrame) -> DataFrame:
     then smallest key, then earliest line.
     """
     lines = lake_lines(objects, keep=("object_key", "last_modified"))
-    parsed = F.from_json(F.col("line"), _BACKFILL_SCHEMA, STRICT_JSON)
-    good = parsed.isNotNull() & parsed[CORRUPT].isNull() & starts_object(F.col("line"))
-    return lines.filter(good).select("object_key", "last_modified", "line_no", parsed.alias("r")).select(
-        "object_key", "last_modified", "line_no", "r.*").drop(CORRUPT)
+    parsed = parse_lake_lines(lines, schema=_BACKFILL_SCHEMA)
+    return parsed.filter(F.col(CORRUPT).isNull()).drop("line", CORRUPT)
 
 
 def backfill_sink_from_lake(spark: SparkSession, root: str) -> DataFrame:

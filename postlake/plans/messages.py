@@ -17,7 +17,7 @@ from postlake.operators import exclude_known, first_by_key
 from postlake.operators.contract import validate
 from postlake.plans.cleaning import STREAM_CLEAN_COLUMNS, clean_stream
 from postlake.sources import parse_messages
-from postlake.sources.messages import message_rejects, payload_columns
+from postlake.sources.messages import message_rejects, with_payload
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +116,7 @@ def title_edit_versions(spark: SparkSession, root: str) -> DataFrame:
 def message_duplicate_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC hour: rows, distinct records, distinct payloads, keyed records and distinct keys."""
     log = _log(spark, root)
-    p = log.select("topic", "partition", "offset", "timestamp", "value", *payload_columns("value"))
+    p = with_payload(log.select("topic", "partition", "offset", "timestamp", "value"))
     keyed = F.col(CORRUPT).isNull() & F.col("unique_id").isNotNull()
     return (p.groupBy(hour_of("timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("rows"),

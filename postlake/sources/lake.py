@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from postlake.operators.barrier import computed_once
 from postlake.domain import CORRUPT, LAKE_COLUMNS, LAKE_SCHEMA
 from postlake.sources.json_options import STRICT_JSON, starts_object
 
@@ -29,24 +30,28 @@ def lake_lines(objects: DataFrame, body: str = "body", keep: tuple[str, ...] = (
     return exploded.filter(~F.col("line").rlike(BLANK_LINE))
 
 
-def parse_lake_line(line: str = "line") -> list:
-    """Columns of one lake line: the eleven lake fields and `_corrupt_record`.
+def parse_lake_lines(lines: DataFrame, line: str = "line", schema: StructType = LAKE_READ_SCHEMA) -> DataFrame:
+    """The columns of `lines`, then the fields of `schema` and `_corrupt_record` of each line.
 
-    A line is corrupt when it is not one JSON object or when index or downloaded is not
-    a JSON integer within 32 bits; then every field is NULL and `_corrupt_record` holds
-    the line text.
+    A line is corrupt when it is not one JSON object or when an integer field (index,
+    downloaded) is not a JSON integer within 32 bits; then every field is NULL and
+    `_corrupt_record` holds the line text. The line is parsed once, in its own projection.
     """
+    cols = lines.columns
+    fields = [f.name for f in schema.fields if f.name != CORRUPT]
     text = F.col(line)
-    parsed = F.from_json(text, LAKE_READ_SCHEMA, STRICT_JSON)
-    corrupt = parsed.isNull() | parsed[CORRUPT].isNotNull() | ~starts_object(text)
-    fields = [F.when(~corrupt, parsed[name]).alias(name) for name in LAKE_COLUMNS]
-    return fields + [F.when(corrupt, text).alias(CORRUPT)]
+    parsed = lines.select(*cols, F.from_json(text, schema, STRICT_JSON).alias("_p"))
+    p = F.col("_p")
+    flagged = parsed.select(*cols, "_p", (p.isNull() | p[CORRUPT].isNotNull() | ~starts_object(text)).alias("_bad"))
+    ok = ~F.col("_bad")
+    return computed_once(flagged.select(*cols, *[F.when(ok, p[name]).alias(name) for name in fields],
+                          F.when(F.col("_bad"), text).alias(CORRUPT)))
 
 
 def read_lake_records(objects: DataFrame, body: str = "body", keep: tuple[str, ...] = ("object_key",)) -> DataFrame:
     """Lake records from a table of objects: kept columns, the lake fields and `_corrupt_record`."""
-    lines = lake_lines(objects, body=body, keep=keep)
-    return lines.select(*keep, *parse_lake_line("line"))
+    lines = lake_lines(objects, body=body, keep=keep).select(*keep, "line")
+    return parse_lake_lines(lines).drop("line")
 
 
 def read_lake_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -83,7 +88,6 @@ def line_errors(line: str = "line") -> "F.Column":
 
 def lake_rejects(objects: DataFrame, body: str = "body", key: str = "object_key") -> DataFrame:
     """Corrupt lines of the lake: object_key, payload (the line as stored) and reason codes."""
-    lines = lake_lines(objects, body=body, keep=(key,))
-    parsed = lines.select(key, "line", *parse_lake_line("line"))
-    bad = parsed.filter(F.col(CORRUPT).isNotNull())
+    lines = lake_lines(objects, body=body, keep=(key,)).select(key, "line")
+    bad = parse_lake_lines(lines).filter(F.col(CORRUPT).isNotNull()).select(key, "line")
     return bad.select(key, F.col("line").alias("payload"), line_errors("line").alias("errors"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from postlake.operators.barrier import computed_once
 from postlake.domain import CORRUPT, ENVELOPE_SCHEMA, PAYLOAD_COLUMNS, PAYLOAD_SCHEMA
 from postlake.sources.json_options import STRICT_JSON, starts_object
 
@@ -63,24 +64,31 @@ def decode_envelopes(df: DataFrame) -> DataFrame:
                      "topic", "partition", "offset", "timestamp", "timestampType")
 
 
-def payload_columns(value: str = "value") -> list:
-    """The stream payload fields and `_corrupt_record` of a binary message value.
+def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
+    """The columns of `df`, then the stream payload fields and `_corrupt_record` of its binary `value`.
 
     A payload is valid when its bytes are UTF-8 and hold exactly one JSON object with an
     integer `index` within 32 bits. For corrupt payloads every field is NULL and
     `_corrupt_record` holds the decoded text ('' when the value itself is NULL).
+
+    The JSON is parsed once, in its own projection; the validity flag and the field
+    columns are read from that one parse.
     """
+    cols = df.columns
     text = F.col(value).cast("string")
-    parsed = F.from_json(text, PAYLOAD_READ_SCHEMA, STRICT_JSON)
-    corrupt = (F.col(value).isNull() | ~F.is_valid_utf8(text) | parsed.isNull()
-               | parsed[CORRUPT].isNotNull() | ~starts_object(text))
-    fields = [F.when(~corrupt, parsed[name]).alias(name) for name in PAYLOAD_COLUMNS]
-    return fields + [F.when(corrupt, F.coalesce(text, F.lit(""))).alias(CORRUPT)]
+    parsed = df.select(*cols, text.alias("_text"), F.from_json(text, PAYLOAD_READ_SCHEMA, STRICT_JSON).alias("_p"))
+    p = F.col("_p")
+    bad = (F.col(value).isNull() | ~F.is_valid_utf8(F.col("_text")) | p.isNull() | p[CORRUPT].isNotNull()
+           | ~starts_object(F.col("_text")))
+    flagged = parsed.select(*cols, "_text", "_p", bad.alias("_bad"))
+    ok = ~F.col("_bad")
+    return computed_once(flagged.select(*cols, *[F.when(ok, p[name]).alias(name) for name in PAYLOAD_COLUMNS],
+                          F.when(F.col("_bad"), F.coalesce(F.col("_text"), F.lit(""))).alias(CORRUPT)))
 
 
 def parse_messages(df: DataFrame) -> DataFrame:
     """partition, offset, timestamp, the payload fields and `_corrupt_record`, one row per message."""
-    return df.select("partition", "offset", "timestamp", *payload_columns("value"))
+    return with_payload(df.select("partition", "offset", "timestamp", "value")).drop("value")
 
 
 def message_rejects(df: DataFrame) -> DataFrame:
@@ -88,17 +96,18 @@ def message_rejects(df: DataFrame) -> DataFrame:
 
     A message is rejected when its payload is corrupt (not UTF-8, not one JSON object, or
     an `index` that is not a 32-bit JSON integer) or when it has no post key. An empty
-    string is a key.
+    string is a key. Reasons are worked out for the rejected rows only.
     """
-    text = F.col("value").cast("string")
-    p = df.select("partition", "offset", text.alias("payload"), "value", *payload_columns("value"))
-    loose = F.from_json(F.col("payload"), f"{CORRUPT} STRING, index VARIANT", STRICT_JSON)
+    parsed = with_payload(df.select("partition", "offset", "value"))
+    bad = parsed.filter(F.col(CORRUPT).isNotNull() | F.col("unique_id").isNull())
+    payload = F.col("value").cast("string")
+    loose = F.from_json(payload, f"{CORRUPT} STRING", STRICT_JSON)
+    staged = bad.select("partition", "offset", "value", payload.alias("payload"), CORRUPT, loose.alias("_loose"))
     not_utf8 = F.col("value").isNotNull() & ~F.is_valid_utf8(F.col("payload"))
-    malformed = (F.col("value").isNull() | loose.isNull() | loose[CORRUPT].isNotNull()
+    malformed = (F.col("value").isNull() | F.col("_loose").isNull() | F.col("_loose")[CORRUPT].isNotNull()
                  | ~starts_object(F.col("payload")))
     errors = (F.when(not_utf8, F.array(F.lit("invalid_utf8")))
               .when(malformed, F.array(F.lit("malformed_json")))
               .when(F.col(CORRUPT).isNotNull(), F.array(F.lit("index_not_int32")))
               .otherwise(F.array(F.lit("missing_unique_id"))))
-    bad = F.col(CORRUPT).isNotNull() | F.col("unique_id").isNull()
-    return p.filter(bad).select("partition", "offset", "payload", errors.alias("errors"))
+    return staged.select("partition", "offset", "payload", errors.alias("errors"))

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postlake.domain import CORRUPT
 from postlake.plans.cleaning import clean_stream
 from postlake.sources import parse_messages
-from postlake.sources.messages import payload_columns
+from postlake.sources.messages import with_payload
 
 
 def hourly_counts(stream: DataFrame, lateness: str = "48 hours") -> DataFrame:
@@ -25,7 +25,7 @@ def hourly_counts(stream: DataFrame, lateness: str = "48 hours") -> DataFrame:
     The watermark keeps each hour open for `lateness` after the latest producer time
     seen, so late messages are still counted in their own hour.
     """
-    parsed = stream.select("timestamp", *payload_columns("value"))
+    parsed = with_payload(stream.select("timestamp", "value"))
     corrupt = F.col(CORRUPT).isNotNull()
     return (parsed.withWatermark("timestamp", lateness)
             .groupBy(F.window("timestamp", "1 hour").alias("w"))
