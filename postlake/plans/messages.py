@@ -67,11 +67,15 @@ def validate_message_contract(spark: SparkSession, root: str) -> DataFrame:
     return accepted.select("partition", "offset", *CONTRACT_FIELDS)
 
 
-def approx_distinct_posts_hourly(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Per UTC hour: an HyperLogLog++ estimate of distinct post keys and the exact message count."""
+def approx_distinct_posts_hourly(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
+    """Per UTC hour: an HLL sketch estimate of distinct post keys and the exact message count.
+
+    Sketches with 2^lg_k buckets (about 0.8% relative error at 14) are merged across
+    partitions; small hours stay exact because the sketch lists its keys until it fills.
+    """
     v = _valid_keyed(spark, root)
     return (v.groupBy(hour_of("timestamp").alias("hour"))
-            .agg(F.approx_count_distinct("unique_id", rsd).cast("bigint").alias("approx_posts"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("unique_id", lg_k)).alias("approx_posts"),
                  F.count(F.lit(1)).alias("messages")))
 
 

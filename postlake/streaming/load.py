@@ -21,6 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from postlake.domain import ARRIVAL_ORDER, CORRUPT, POST_COLUMNS, SINK_SCHEMA
 from postlake.operators import exclude_known, first_by_key, split_null_keys
@@ -31,7 +32,11 @@ from postlake.streaming.ledger import batch_number
 
 
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.schema(SINK_SCHEMA).parquet(sink)
+    """The incremental table, or an empty one when nothing has been loaded yet."""
+    try:
+        return spark.read.schema(SINK_SCHEMA).parquet(sink)
+    except AnalysisException:
+        return spark.createDataFrame([], SINK_SCHEMA)
 
 
 def new_rows(cleaned: DataFrame, known: DataFrame, batch_id: int, keys: Sequence[str] = ("unique_id",),
@@ -52,7 +57,7 @@ def insert_new(spark: SparkSession, cleaned: DataFrame, sink: str, batch_id: int
 
 def load_batch(spark: SparkSession, messages: DataFrame, sink: str, ledger: str, rejects: str,
                query_id: str, epoch_id: int, after_numbering: Callable[[int, int], None] | None = None,
-               max_writers: int | None = None) -> int:
+               max_writers: int | None = None, after_append: Callable[[int, int], None] | None = None) -> int:
     """Load one micro-batch of raw messages; returns its batch number."""
     number = batch_number(spark, ledger, query_id, epoch_id)
     if after_numbering is not None:
@@ -66,6 +71,8 @@ def load_batch(spark: SparkSession, messages: DataFrame, sink: str, ledger: str,
         insert_new(spark, cleaned, sink, number, max_writers=max_writers)
     finally:
         messages.unpersist()
+    if after_append is not None:
+        after_append(epoch_id, number)
     return number
 
 
@@ -75,17 +82,21 @@ def _parsed(messages: DataFrame) -> DataFrame:
 
 def start_load(stream: DataFrame, sink: str, ledger: str, rejects: str, checkpoint: str,
                trigger: dict | None = None, after_numbering: Callable[[int, int], None] | None = None,
-               max_writers: int | None = None) -> StreamingQuery:
+               max_writers: int | None = None,
+               after_append: Callable[[int, int], None] | None = None) -> StreamingQuery:
     """Start the streaming load of raw message envelopes into the incremental table.
 
     `trigger` defaults to a micro-batch every second; pass {"availableNow": True} to
     drain what is there and stop. The checkpoint makes restarts resume after the last
-    committed micro-batch; `after_numbering(epoch, number)` runs after the ledger write.
+    committed micro-batch. The optional hooks `after_numbering(epoch, number)` and
+    `after_append(epoch, number)` run after the ledger write and after the append, for
+    progress reporting.
     """
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
         query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
-        load_batch(session, batch, sink, ledger, rejects, query_id, epoch_id, after_numbering, max_writers)
+        load_batch(session, batch, sink, ledger, rejects, query_id, epoch_id, after_numbering, max_writers,
+                   after_append)
 
     writer = (stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"processingTime": "1 second"})))
