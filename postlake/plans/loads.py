@@ -51,8 +51,8 @@ def lake_posts(objects: DataFrame) -> DataFrame:
     then smallest key, then earliest line.
     """
     lines = lake_lines(objects, keep=("object_key", "last_modified"))
-    parsed = parse_lake_lines(lines, schema=_BACKFILL_SCHEMA)
-    return parsed.filter(F.col(CORRUPT).isNull()).drop("line", CORRUPT)
+    parsed = parse_lake_lines(lines, schema=_BACKFILL_SCHEMA, keep_line=False)
+    return parsed.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)
 
 
 def backfill_sink_from_lake(spark: SparkSession, root: str) -> DataFrame:

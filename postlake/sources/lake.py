@@ -30,7 +30,8 @@ def lake_lines(objects: DataFrame, body: str = "body", keep: tuple[str, ...] = (
     return exploded.filter(~F.col("line").rlike(BLANK_LINE))
 
 
-def parse_lake_lines(lines: DataFrame, line: str = "line", schema: StructType = LAKE_READ_SCHEMA) -> DataFrame:
+def parse_lake_lines(lines: DataFrame, line: str = "line", schema: StructType = LAKE_READ_SCHEMA,
+                     keep_line: bool = True) -> DataFrame:
     """The columns of `lines`, then the fields of `schema` and `_corrupt_record` of each line.
 
     A line is corrupt when it is not one JSON object or when an integer field (index,
@@ -44,6 +45,7 @@ def parse_lake_lines(lines: DataFrame, line: str = "line", schema: StructType =
     p = F.col("_p")
     flagged = parsed.select(*cols, "_p", (p.isNull() | p[CORRUPT].isNotNull() | ~starts_object(text)).alias("_bad"))
     ok = ~F.col("_bad")
+    cols = cols if keep_line else [c for c in cols if c != line]
     return computed_once(flagged.select(*cols, *[F.when(ok, p[name]).alias(name) for name in fields],
                           F.when(F.col("_bad"), text).alias(CORRUPT)))
 
@@ -51,7 +53,7 @@ def parse_lake_lines(lines: DataFrame, line: str = "line", schema: StructType =
 def read_lake_records(objects: DataFrame, body: str = "body", keep: tuple[str, ...] = ("object_key",)) -> DataFrame:
     """Lake records from a table of objects: kept columns, the lake fields and `_corrupt_record`."""
     lines = lake_lines(objects, body=body, keep=keep).select(*keep, "line")
-    return parse_lake_lines(lines).drop("line")
+    return parse_lake_lines(lines, keep_line=False)
 
 
 def read_lake_files(spark: SparkSession, path: str | list[str]) -> DataFrame:

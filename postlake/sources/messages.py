@@ -64,7 +64,7 @@ def decode_envelopes(df: DataFrame) -> DataFrame:
                      "topic", "partition", "offset", "timestamp", "timestampType")
 
 
-def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
+def with_payload(df: DataFrame, value: str = "value", keep_value: bool = True) -> DataFrame:
     """The columns of `df`, then the stream payload fields and `_corrupt_record` of its binary `value`.
 
     A payload is valid when its bytes are UTF-8 and hold exactly one JSON object with an
@@ -72,7 +72,8 @@ def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
     `_corrupt_record` holds the decoded text ('' when the value itself is NULL).
 
     The JSON is parsed once, in its own projection; the validity flag and the field
-    columns are read from that one parse.
+    columns are read from that one parse. With `keep_value=False` the raw bytes are not
+    carried past the parse.
     """
     cols = df.columns
     text = F.col(value).cast("string")
@@ -82,13 +83,14 @@ def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
            | ~starts_object(F.col("_text")))
     flagged = parsed.select(*cols, "_text", "_p", bad.alias("_bad"))
     ok = ~F.col("_bad")
+    cols = cols if keep_value else [c for c in cols if c != value]
     return computed_once(flagged.select(*cols, *[F.when(ok, p[name]).alias(name) for name in PAYLOAD_COLUMNS],
                           F.when(F.col("_bad"), F.coalesce(F.col("_text"), F.lit(""))).alias(CORRUPT)))
 
 
 def parse_messages(df: DataFrame) -> DataFrame:
     """partition, offset, timestamp, the payload fields and `_corrupt_record`, one row per message."""
-    return with_payload(df.select("partition", "offset", "timestamp", "value")).drop("value")
+    return with_payload(df.select("partition", "offset", "timestamp", "value"), keep_value=False)
 
 
 def message_rejects(df: DataFrame) -> DataFrame:

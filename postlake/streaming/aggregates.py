@@ -25,7 +25,7 @@ def hourly_counts(stream: DataFrame, lateness: str = "48 hours") -> DataFrame:
     The watermark keeps each hour open for `lateness` after the latest producer time
     seen, so late messages are still counted in their own hour.
     """
-    parsed = with_payload(stream.select("timestamp", "value"))
+    parsed = with_payload(stream.select("timestamp", "value"), keep_value=False)
     corrupt = F.col(CORRUPT).isNotNull()
     return (parsed.withWatermark("timestamp", lateness)
             .groupBy(F.window("timestamp", "1 hour").alias("w"))
