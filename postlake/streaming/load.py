@@ -39,20 +39,52 @@ def read_sink(spark: SparkSession, sink: str) -> DataFrame:
         return spark.createDataFrame([], SINK_SCHEMA)
 
 
+def earliest_per_key(cleaned: DataFrame, keys: Sequence[str] = ("unique_id",),
+                     order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """Per non-NULL key, the row with the lowest `order` values."""
+    keyed, _ = split_null_keys(cleaned, keys)
+    return first_by_key(keyed, keys, order)
+
+
+def stamp_new(first: DataFrame, known: DataFrame, batch_id: int, keys: Sequence[str] = ("unique_id",),
+              broadcast_keys: bool = False) -> DataFrame:
+    """Rows of `first` (one per key) whose key `known` lacks, stamped with batch_id.
+
+    With `broadcast_keys`, the keys of `known` that `first` carries are found by a semi
+    join that broadcasts the keys of `first` (the caller has checked their number), so the
+    ever-growing `known` table is scanned but never shuffled; otherwise a plain anti join
+    lets Spark choose the strategy from measured sizes.
+    """
+    keys = list(keys)
+    known = known.select(*keys).filter(F.col(keys[0]).isNotNull())
+    if broadcast_keys:
+        known = known.join(F.broadcast(first.select(*keys)), keys, "left_semi")
+    fresh = exclude_known(first, known, keys)
+    return fresh.select(*POST_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
+
+
 def new_rows(cleaned: DataFrame, known: DataFrame, batch_id: int, keys: Sequence[str] = ("unique_id",),
              order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """Rows to append: the earliest row of each non-NULL key that `known` lacks, stamped with batch_id."""
-    keyed, _ = split_null_keys(cleaned, keys)
-    first = first_by_key(keyed, keys, order)
-    fresh = exclude_known(first, known.filter(F.col(keys[0]).isNotNull()), keys)
-    return fresh.select(*POST_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
+    return stamp_new(earliest_per_key(cleaned, keys, order), known, batch_id, keys)
 
 
 def insert_new(spark: SparkSession, cleaned: DataFrame, sink: str, batch_id: int,
                keys: Sequence[str] = ("unique_id",), order: Sequence[str] = ARRIVAL_ORDER,
-               max_writers: int | None = None) -> None:
-    """Append the new posts of `cleaned` to the table at `sink`, stamped with `batch_id`."""
-    append_table(new_rows(cleaned, read_sink(spark, sink), batch_id, keys, order), sink, max_writers=max_writers)
+               max_writers: int | None = None, broadcast_limit: int = 1_000_000) -> None:
+    """Append the new posts of `cleaned` to the table at `sink`, stamped with `batch_id`.
+
+    A micro-batch is capped (offsets per trigger), so it usually carries few keys: when it
+    has at most `broadcast_limit`, they are broadcast to probe the table instead of
+    shuffling the table.
+    """
+    first = earliest_per_key(cleaned, keys, order).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        small = first.count() <= broadcast_limit
+        rows = stamp_new(first, read_sink(spark, sink), batch_id, keys, broadcast_keys=small)
+        append_table(rows, sink, max_writers=max_writers)
+    finally:
+        first.unpersist()
 
 
 def load_batch(spark: SparkSession, messages: DataFrame, sink: str, ledger: str, rejects: str,
