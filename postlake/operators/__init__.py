@@ -1,6 +1,7 @@
 """DataFrame -> DataFrame operators, composed with `df.transform` by the jobs in `postlake.plans`."""
 
 from postlake.operators.relational import (
+    dedup_by_key,
     distinct_rows,
     exclude_known,
     first_by_key,
@@ -11,6 +12,6 @@ from postlake.operators.relational import (
 from postlake.operators.slicing import preview, sample_with_replacement, slice_rows, with_position
 
 __all__ = [
-    "distinct_rows", "exclude_known", "first_by_key", "keep_allowed", "last_by_key", "preview",
+    "dedup_by_key", "distinct_rows", "exclude_known", "first_by_key", "keep_allowed", "last_by_key", "preview",
     "sample_with_replacement", "slice_rows", "split_null_keys", "with_position",
 ]

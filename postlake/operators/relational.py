@@ -44,6 +44,16 @@ def last_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return _by_key(df, keys, order, F.max)
 
 
+def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
+    """One row per key: any row without `order_by`, else the one with the lowest order values.
+
+    NULL keys form one group, as in every Spark grouping.
+    """
+    if not order_by:
+        return df.dropDuplicates(list(keys))
+    return first_by_key(df, keys, order_by)
+
+
 def split_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split rows into (keyed, null_keyed): a row is null-keyed when any key column is NULL."""
     any_null: Column = F.lit(False)

@@ -27,10 +27,16 @@ def check_submissions(submissions: DataFrame) -> DataFrame:
             .withColumn("accepted", json_type & F.col("accepted")))
 
 
-def publish(messages: DataFrame, sink: str | dict, fmt: str = "parquet") -> None:
-    """Publish messages: to a Kafka topic (`fmt="kafka"`, `sink` holds the options) or a folder."""
+def publish(messages: DataFrame, sink: str | dict, fmt: str = "parquet", key: str | None = None) -> None:
+    """Publish messages: to a Kafka topic (`fmt="kafka"`, `sink` holds the options) or a folder.
+
+    `key` names a column sent as the message key; by default messages carry no key.
+    """
     if fmt == "kafka":
-        messages.select(F.col("value").cast("binary")).write.format("kafka").options(**dict(sink)).save()
+        cols = [F.col("value").cast("binary").alias("value")]
+        if key:
+            cols.append(F.col(key).cast("binary").alias("key"))
+        messages.select(*cols).write.format("kafka").options(**dict(sink)).save()
         return
     messages.write.mode("append").format(fmt).save(sink)
 

@@ -56,11 +56,27 @@ def read_lake_records(objects: DataFrame, body: str = "body", keep: tuple[str, .
     return parse_lake_lines(lines, keep_line=False)
 
 
+def read_json(spark: SparkSession, path: str | list[str], schema: StructType, line_sep: str | None = None) -> DataFrame:
+    """JSON Lines files on any Hadoop path or glob with a fixed schema, corrupt lines kept.
+
+    Missing fields are NULL and extra fields are ignored; when `schema` has a
+    `_corrupt_record` field it receives the text of lines that do not parse.
+    """
+    reader = spark.read.schema(schema).options(**STRICT_JSON)
+    if line_sep:
+        reader = reader.option("lineSep", line_sep)
+    return reader.json(path)
+
+
 def read_lake_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Lake records from JSON Lines files on any Hadoop path or glob, with the file as object_key."""
-    df = (spark.read.schema(LAKE_READ_SCHEMA).options(**STRICT_JSON).json(path)
-          .withColumn("object_key", F.input_file_name()))
-    return df.select("object_key", *LAKE_COLUMNS, CORRUPT)
+    """Lake records from JSON Lines files on any Hadoop path or glob, with the file as object_key.
+
+    Fields of corrupt lines are NULL, as for a table of objects. Unlike the table reader,
+    Spark's file reader takes a line holding a JSON array as one record per element.
+    """
+    df = read_json(spark, path, LAKE_READ_SCHEMA).withColumn("object_key", F.input_file_name())
+    ok = F.col(CORRUPT).isNull()
+    return df.select("object_key", *[F.when(ok, F.col(c)).alias(c) for c in LAKE_COLUMNS], CORRUPT)
 
 
 def split_corrupt(df: DataFrame) -> tuple[DataFrame, DataFrame]:

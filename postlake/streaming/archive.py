@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postlake.sources import message_stream
+
 ARCHIVE_SCHEMA = "object_key STRING, last_modified TIMESTAMP, body STRING"
 
 
@@ -38,3 +40,9 @@ def start_archive(stream: DataFrame, lake: str, checkpoint: str, trigger: dict |
 def read_archive(spark: SparkSession, lake: str) -> DataFrame:
     """The archived lake objects (only files the sink committed)."""
     return spark.read.schema(ARCHIVE_SCHEMA).json(lake)
+
+
+def run_archive(spark: SparkSession, source: str | dict, lake: str, checkpoint: str, fmt: str = "kafka",
+                trigger: dict | None = None, records_per_file: int | None = None) -> StreamingQuery:
+    """The archiver: stream the topic (or a folder of envelope files) from the earliest offset into the lake."""
+    return start_archive(message_stream(spark, source, fmt=fmt), lake, checkpoint, trigger, records_per_file)

@@ -26,7 +26,7 @@ from pyspark.sql.utils import AnalysisException
 from postlake.domain import ARRIVAL_ORDER, CORRUPT, POST_COLUMNS, SINK_SCHEMA
 from postlake.operators import exclude_known, first_by_key, split_null_keys
 from postlake.plans.cleaning import clean_stream
-from postlake.sources import append_table, parse_messages
+from postlake.sources import append_table, message_stream, parse_messages
 from postlake.sources.messages import message_rejects
 from postlake.streaming.ledger import batch_number
 
@@ -133,3 +133,11 @@ def start_load(stream: DataFrame, sink: str, ledger: str, rejects: str, checkpoi
     writer = (stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"processingTime": "1 second"})))
     return writer.start()
+
+
+def run_stream(spark: SparkSession, source: str | dict, sink: str, ledger: str, rejects: str, checkpoint: str,
+               fmt: str = "kafka", trigger: dict | None = None, max_per_trigger: int | None = 1000,
+               max_writers: int | None = None) -> StreamingQuery:
+    """The streaming job: read the topic (or a folder of envelope files) from the earliest offset and load it."""
+    stream = message_stream(spark, source, fmt=fmt, max_per_trigger=max_per_trigger)
+    return start_load(stream, sink, ledger, rejects, checkpoint, trigger, max_writers=max_writers)
