@@ -191,3 +191,29 @@ h AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY
 SELECT topic, "partition", "offset", "timestamp", epoch_us(high) - epoch_us("timestamp") AS lateness_us
 FROM h WHERE epoch_us(high) - epoch_us("timestamp") > 3600000000
 """
+
+
+def stream_reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Messages the stream job rejects, per reason code, with their share of all messages."""
+    log = _log(spark, root)
+    total = log.count()
+    reasons = message_rejects(log).select(F.explode("errors").alias("reason"))
+    return (reasons.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
+            .select("reason", "messages", (F.col("messages") / F.lit(max(total, 1))).alias("share")))
+
+
+def follower_count_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Posts whose follower count changes between messages: the first-wins load keeps only the first.
+
+    One row per post key whose valid messages carry more than one readable count: the
+    number of distinct counts, the smallest and largest, and the counts of the earliest
+    and latest message by (timestamp, partition, offset) among those with a count.
+    """
+    clean = stream_clean_rows(spark, root).filter(F.col("unique_id").isNotNull() & F.col("follower_count").isNotNull())
+    ordered = F.struct(*[F.col(c) for c in ARRIVAL_ORDER], F.col("follower_count"))
+    return (clean.groupBy("unique_id")
+            .agg(F.count_distinct("follower_count").alias("versions"), F.count(F.lit(1)).alias("messages"),
+                 F.min("follower_count").alias("min_followers"), F.max("follower_count").alias("max_followers"),
+                 F.min(ordered)["follower_count"].alias("first_followers"),
+                 F.max(ordered)["follower_count"].alias("last_followers"))
+            .filter(F.col("versions") > 1))

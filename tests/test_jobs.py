@@ -227,3 +227,37 @@ def test_loads_and_audits(spark, tables):
     backfill = _rows(loads.backfill_sink_from_lake(spark, tables))
     assert backfill and all(r["batch_id"] == 401 and r["unique_id"] not in sink_keys for r in backfill)
     assert len({r["unique_id"] for r in backfill}) == len(backfill)
+
+
+def test_own_reports(spark, tables):
+    parsed = _rows(messages.parse_message_payloads(spark, tables))
+    n = len(parsed)
+    reasons = {r["reason"]: r["messages"] for r in _rows(messages.stream_reject_reason_counts(spark, tables))}
+    assert sum(reasons.values()) == sum(1 for r in parsed if r["_corrupt_record"] is not None or r["unique_id"] is None)
+    assert all(0 < r["share"] <= 1 for r in _rows(messages.stream_reject_reason_counts(spark, tables)))
+    assert n > 0
+    clean = [r for r in _rows(messages.stream_clean_rows(spark, tables))
+             if r["unique_id"] is not None and r["follower_count"] is not None]
+    by_key = defaultdict(list)
+    for r in clean:
+        by_key[r["unique_id"]].append(r)
+    want = {}
+    for k, v in by_key.items():
+        counts = {x["follower_count"] for x in v}
+        if len(counts) > 1:
+            v.sort(key=lambda x: (_order(x), x["follower_count"]))
+            want[k] = (len(counts), len(v), min(counts), max(counts), v[0]["follower_count"], v[-1]["follower_count"])
+    got = {r["unique_id"]: (r["versions"], r["messages"], r["min_followers"], r["max_followers"], r["first_followers"],
+                            r["last_followers"]) for r in _rows(messages.follower_count_drift(spark, tables))}
+    assert got == want
+    lake = pq.read_table(f"{tables}/post_lake.parquet").to_pylist()
+    bodies = defaultdict(list)
+    for o in lake:
+        bodies[o["body"]].append(o)
+    want = Counter()
+    for v in bodies.values():
+        if len(v) > 1:
+            first = min(v, key=lambda o: (o["last_modified"], o["object_key"]))
+            want[(first["object_key"], len(v))] += 1
+    got = Counter((r["first_object"], r["copies"]) for r in _rows(batch.lake_duplicate_bodies(spark, tables)))
+    assert got == want
