@@ -3,8 +3,9 @@
 Links are (node, via) pairs: two nodes are connected when they share a `via` value,
 directly or through other nodes. Every node starts labelled by itself; each round,
 every `via` takes the smallest label of its nodes and every node the smallest label of
-its vias. Labels only decrease, and the loop stops when a round changes nothing, so each
-component ends labelled by its smallest node. Links are never expanded into node pairs,
+its vias, then the label of its label (pointer jumping, so a long chain needs about
+logarithmically many rounds). Labels only decrease, and the loop stops when a round
+changes nothing, so each component ends labelled by its smallest node. Links are never expanded into node pairs,
 so a `via` shared by many nodes costs one row per node, not one per pair.
 """
 
@@ -26,10 +27,14 @@ def connected_components(spark: SparkSession, links: DataFrame, max_rounds: int
     for _ in range(max_rounds):
         via_label = edges.join(labels, "node").groupBy("via").agg(F.min("component").alias("_c"))
         proposed = edges.join(via_label, "via").groupBy("node").agg(F.min("_c").alias("_c"))
-        updated = (labels.join(proposed, "node", "left")
+        stepped = (labels.join(proposed, "node", "left")
                    .select("node", F.least("component", F.coalesce("_c", "component")).alias("component"),
-                           (F.col("_c") < F.col("component")).alias("_changed")))
-        updated = updated.checkpoint()
+                           F.col("component").alias("_old")))
+        # Pointer jumping: a node also takes its label's label, which halves long chains per round.
+        parents = stepped.select(F.col("node").alias("component"), F.col("component").alias("_jump"))
+        jumped = (stepped.join(parents, "component", "left")
+                  .select("node", F.least("component", F.coalesce("_jump", "component")).alias("component"), "_old"))
+        updated = jumped.withColumn("_changed", F.col("component") < F.col("_old")).checkpoint()
         changed = updated.filter("_changed").limit(1).count()
         labels = updated.select("node", "component")
         if changed == 0:

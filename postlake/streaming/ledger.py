@@ -13,11 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from postlake.domain import LEDGER_SCHEMA
-from postlake.sources.tables import append_table
+from postlake.sources.tables import Jdbc, append_table, read_table
 
 
-def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
-    """The ledger table, or an empty one when it does not exist yet."""
+def read_ledger(spark: SparkSession, ledger: str | Jdbc) -> DataFrame:
+    """The ledger table (a Parquet folder or a JDBC table), or an empty one when it does not exist yet.
+
+    A JDBC ledger lets the database's index answer each micro-batch's lookup; a Parquet
+    ledger gains one small file per micro-batch and is listed in full on every lookup.
+    """
+    if isinstance(ledger, Jdbc):
+        return read_table(spark, ledger)
     try:
         return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
     except AnalysisException:
@@ -50,7 +56,7 @@ def grant_numbers(ledger: DataFrame, requests: DataFrame) -> DataFrame:
                       F.col("_known").isNull().alias("granted"))
 
 
-def batch_number(spark: SparkSession, ledger: str, query_id: str, epoch_id: int) -> int:
+def batch_number(spark: SparkSession, ledger: str | Jdbc, query_id: str, epoch_id: int) -> int:
     """The batch number of (query_id, epoch_id): reused when present, else allocated and recorded."""
     table = read_ledger(spark, ledger)
     match = (F.col("query_id") == query_id) & (F.col("epoch_id") == epoch_id)

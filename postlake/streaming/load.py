@@ -26,13 +26,16 @@ from pyspark.sql.utils import AnalysisException
 from postlake.domain import ARRIVAL_ORDER, CORRUPT, POST_COLUMNS, SINK_SCHEMA
 from postlake.operators import exclude_known, first_by_key, split_null_keys
 from postlake.plans.cleaning import clean_stream
-from postlake.sources import append_table, message_stream, parse_messages
+from postlake.sources import append_table, message_stream, parse_messages, read_table
+from postlake.sources.tables import Jdbc
 from postlake.sources.messages import message_rejects
 from postlake.streaming.ledger import batch_number
 
 
-def read_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """The incremental table, or an empty one when nothing has been loaded yet."""
+def read_sink(spark: SparkSession, sink: str | Jdbc) -> DataFrame:
+    """The incremental table (a Parquet folder or a JDBC table), or an empty one before the first load."""
+    if isinstance(sink, Jdbc):
+        return read_table(spark, sink)
     try:
         return spark.read.schema(SINK_SCHEMA).parquet(sink)
     except AnalysisException:
