@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from postlake.domain import LEDGER_SCHEMA
-from postlake.sources.tables import Jdbc, append_table, read_table
+from postlake.sources.tables import Jdbc, append_table, literal_row, read_table
 
 
 def read_ledger(spark: SparkSession, ledger: str | Jdbc) -> DataFrame:
@@ -65,10 +65,9 @@ def batch_number(spark: SparkSession, ledger: str | Jdbc, query_id: str, epoch_i
     if row["known"] is not None:
         return int(row["known"])
     number = int(row["top"]) + 1
-    entry = spark.range(1).select(F.lit(query_id).cast("string").alias("query_id"),
-                                  F.lit(epoch_id).cast("bigint").alias("epoch_id"),
-                                  F.lit(number).cast("bigint").alias("batch_id"))
-    append_table(entry, ledger)
+    entry = literal_row(spark, query_id=query_id, epoch_id=int(epoch_id), batch_id=number)
+    append_table(entry.select(F.col("query_id").cast("string"), F.col("epoch_id").cast("bigint"),
+                              F.col("batch_id").cast("bigint")), ledger)
     return number
 
 
