@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlake.catalog import work_root
+
 
 def connected_components(spark: SparkSession, links: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(node, component) for every node of `links`; component is the smallest node of its component.
@@ -21,6 +23,7 @@ def connected_components(spark: SparkSession, links: DataFrame, max_rounds: int
     Each round's labels are checkpointed to the session's checkpoint directory, which
     cuts the growing lineage and lets a lost executor's work be recovered from storage.
     """
+    work_root(spark)
     edges = links.select("node", "via").where(F.col("node").isNotNull() & F.col("via").isNotNull()).distinct()
     edges = edges.checkpoint()
     labels = edges.groupBy("node").agg(F.min("node").alias("component")).checkpoint()
