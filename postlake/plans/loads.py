@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from postlake import catalog
 from postlake.domain import ARRIVAL_ORDER, CORRUPT, LAKE_SCHEMA, POST_COLUMNS, SINK_COLUMNS
-from postlake.operators import exclude_known, first_by_key, last_by_key, split_null_keys
+from postlake.operators import exclude_known, last_by_key, split_null_keys
 from postlake.plans.cleaning import clean_stream
 from postlake.plans.messages import stream_clean_rows
 from postlake.sources import append_table, lake_lines, overwrite_table
