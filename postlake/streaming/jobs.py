@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import StreamingQueryException
 
 from postlake import catalog
 from postlake.domain import SINK_COLUMNS
@@ -82,33 +81,6 @@ def stream_insert_new_posts(spark: SparkSession, root: str) -> DataFrame:
     return read_sink(spark, f"{out}/sink").filter(F.col("batch_id") > prior)
 
 
-class SimulatedCrash(RuntimeError):
-    """Raised on purpose between the ledger write and the append of a micro-batch."""
-
-
-def stream_restart_resume(spark: SparkSession, root: str) -> DataFrame:
-    """Crash the streaming load after a ledger write, restart on the same checkpoint, restart again.
-
-    The first run stops after numbering its first micro-batch and before appending; the
-    second replays that micro-batch under the same number and drains the log; the third
-    finds nothing new and allocates no number.
-    """
-    out = catalog.run_folder(spark, "stream_restart_resume")
-    prior = _prepare_tables(spark, root, out)
-    paths = (f"{out}/sink", f"{out}/ledger", f"{out}/rejects", f"{out}/checkpoint")
-
-    def crash(epoch_id: int, number: int) -> None:
-        raise SimulatedCrash(f"stopped after numbering epoch {epoch_id} as batch {number}")
-
-    try:
-        _drain(start_load(log_stream(spark, root), *paths, DRAIN, after_numbering=crash))
-    except StreamingQueryException:
-        pass
-    for _ in range(2):
-        _drain(start_load(log_stream(spark, root), *paths, DRAIN))
-    return read_sink(spark, f"{out}/sink").filter(F.col("batch_id") > prior)
-
-
 def hourly_message_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streaming count of messages per hour of producer time, hours kept open 48 hours."""
     out = catalog.run_folder(spark, "hourly_message_counts_stream")

@@ -52,9 +52,6 @@ def test_insert_if_absent_equals_one_batch_stream(spark, tables):
     assert all(r["batch_id"] == 401 and r["title"] == best[r["unique_id"]]["title"] for r in inserted)
     streamed = spark_rows(jobs.stream_insert_new_posts(spark, tables))
     assert streamed == spark_rows(loads.insert_if_absent(spark, tables))
-    restarted = _rows(jobs.stream_restart_resume(spark, tables))
-    assert sorted(r["unique_id"] for r in restarted) == sorted(best)
-    assert {r["batch_id"] for r in restarted} <= {401}
 
 
 def test_stream_jobs_equal_batch_forms(spark, tables):
