@@ -97,3 +97,74 @@ def test_submission_rejects_and_ingest(spark, data_dir, scale):
     assert all(r.value.isascii() for r in published)
     got_acc = Counter((r.request_id, tuple(sorted(json.loads(r.value).items()))) for r in published)
     assert got_acc == accepted, diff(got_acc, accepted)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_submission_reports(spark, data_dir, scale):
+    from collections import defaultdict
+
+    tables = f"{data_dir}/{scale}"
+    subs = _table(tables, "post_submissions")
+    hours = defaultdict(lambda: [0, 0, 0, set()])
+    reasons = Counter()
+    for s in subs:
+        rec, errors = bf.check_contract(s["body"], None, CONTRACT_INT_FIELDS, CONTRACT_FIELDS)
+        if not _json_content(s["content_type"]):
+            rec, errors = None, ["body"]
+        h = hours[s["received_at"].replace(minute=0, second=0, microsecond=0)]
+        h[0] += 1
+        if rec is None:
+            h[2] += 1
+            reasons.update(errors)
+        else:
+            h[1] += 1
+            h[3].add(rec["unique_id"])
+    want = {normalize(k): (v[0], v[1], v[2], len(v[3])) for k, v in hours.items()}
+    got = {normalize(r["hour"]): (r["submissions"], r["accepted"], r["rejected"], r["distinct_keys"])
+           for r in ingest.submission_acceptance_by_hour(spark, tables).collect()}
+    assert got == want
+    got = {r["reason"]: (r["submissions"], round(r["share"], 9))
+           for r in ingest.reject_reason_counts(spark, tables).collect()}
+    assert got == {k: (v, round(v / len(subs), 9)) for k, v in reasons.items()}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_envelopes_and_profile(spark, data_dir, scale):
+    from postlake.domain import ALLOWED_CATEGORIES, ALLOWED_MEDIA, DESCRIPTION_PLACEHOLDER
+    from postlake.streaming import jobs
+    from tests.test_functions import COUNTS
+
+    tables = f"{data_dir}/{scale}"
+    log = _table(tables, "post_messages")
+    want = Counter()
+    for m in log:
+        key = None if m["key"] is None else m["key"].decode("utf-8", errors="replace")
+        value = None if m["value"] is None else m["value"].decode("utf-8", errors="replace")
+        want[tuple(normalize(v) for v in (key, value, m["topic"], m["partition"], m["offset"], m["timestamp"],
+                                          m["timestampType"]))] += 1
+    assert spark_rows(jobs.read_message_envelopes(spark, tables)) == want
+
+    good = [r for r in batch.read_lake_records_query(spark, tables).collect() if r["_corrupt_record"] is None]
+    known_counts = dict(COUNTS)
+    from postlake.functions import parse_count
+    from pyspark.sql import functions as F
+    texts = sorted({r["follower_count"] for r in good if r["follower_count"] is not None})
+    parsed = dict(spark.createDataFrame([(t,) for t in texts], "t string")
+                  .select("t", parse_count(F.col("t")).alias("n")).collect()) if texts else {}
+    assert all(parsed[t] == v for t, v in known_counts.items() if t in parsed)
+    profile = {r["field"]: r.asDict() for r in batch.lake_quality_profile(spark, tables).collect()}
+    for field in LAKE_COLUMNS:
+        vals = [r[field] for r in good]
+        if field == "category":
+            invalid = sum(1 for v in vals if v is not None and v not in ALLOWED_CATEGORIES)
+        elif field == "is_image_or_video":
+            invalid = sum(1 for v in vals if v is not None and v not in ALLOWED_MEDIA)
+        elif field == "follower_count":
+            invalid = sum(1 for v in vals if v is not None and parsed[v] is None)
+        elif field == "description":
+            invalid = sum(1 for v in vals if v == DESCRIPTION_PLACEHOLDER)
+        else:
+            invalid = 0
+        assert profile[field] == {"field": field, "records": len(vals), "nulls": sum(v is None for v in vals),
+                                  "empties": sum(v == "" for v in vals), "invalid": invalid,
+                                  "distinct_values": len({v for v in vals if v is not None})}
