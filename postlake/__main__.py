@@ -42,6 +42,9 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--format", default="parquet", help="file format of envelope files")
         p.add_argument("--max-per-trigger", type=int, default=1000)
         p.add_argument("--drain", action="store_true", help="process what is available, then stop")
+        if name == "stream":
+            p.add_argument("--key-memory", choices=["state", "table"], default="state",
+                           help="remember loaded keys in streaming state, or probe the table each micro-batch")
 
     ingest = jobs.add_parser("ingest", help="validate submissions and publish accepted messages")
     ingest.add_argument("submissions", help="table of submissions (request_id, received_at, content_type, body)")
@@ -62,13 +65,15 @@ def main(argv: list[str] | None = None) -> None:
     else:
         from postlake.sources import message_stream
         from postlake.streaming.archive import start_archive
+        from postlake.streaming.keyed import start_keyed_load
         from postlake.streaming.load import start_load
 
         source, fmt = _source(args)
         stream = message_stream(spark, source, fmt=fmt, max_per_trigger=args.max_per_trigger)
         trigger = {"availableNow": True} if args.drain else None
         if args.job == "stream":
-            query = start_load(stream, args.sink, args.ledger, args.rejects, args.checkpoint, trigger)
+            load = start_keyed_load if args.key_memory == "state" else start_load
+            query = load(stream, args.sink, args.ledger, args.rejects, args.checkpoint, trigger)
         else:
             query = start_archive(stream, args.lake, args.checkpoint, trigger)
         query.awaitTermination()

@@ -45,6 +45,17 @@ def clean_batch(records: DataFrame) -> DataFrame:
     )
 
 
+def stream_clean_columns() -> list:
+    """The stream preset as column expressions over parsed message columns, in output order."""
+    return [
+        "partition", "offset", "timestamp", "unique_id", "index", "title", "description", "poster_name",
+        parse_count("follower_count").alias("follower_count"),
+        "tag_list", "is_image_or_video", "image_src", "save_location",
+        split_list(allowed_or_null("category")).alias("category"),
+        outlier("category").alias("category_outlier"),
+    ]
+
+
 def clean_stream(parsed: DataFrame) -> DataFrame:
     """Stream preset over parsed, non-corrupt messages (works on streaming frames).
 
@@ -52,10 +63,4 @@ def clean_stream(parsed: DataFrame) -> DataFrame:
     rejected one moves to `category_outlier`. Every row is kept.
     """
     good = parsed.filter(F.col(CORRUPT).isNull()) if CORRUPT in parsed.columns else parsed
-    return good.select(
-        "partition", "offset", "timestamp", "unique_id", "index", "title", "description", "poster_name",
-        parse_count("follower_count").alias("follower_count"),
-        "tag_list", "is_image_or_video", "image_src", "save_location",
-        split_list(allowed_or_null("category")).alias("category"),
-        outlier("category").alias("category_outlier"),
-    )
+    return good.select(*stream_clean_columns())

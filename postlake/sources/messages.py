@@ -93,23 +93,31 @@ def parse_messages(df: DataFrame) -> DataFrame:
     return with_payload(df.select("partition", "offset", "timestamp", "value"), keep_value=False)
 
 
-def message_rejects(df: DataFrame) -> DataFrame:
-    """Messages the stream job sets aside: partition, offset, payload text and reason codes.
+def reject_columns(df: DataFrame, value: str = "value") -> list:
+    """`payload` (the value as UTF-8 text) and `errors` (reason codes, NULL for an accepted message).
 
-    A message is rejected when its payload is corrupt (not UTF-8, not one JSON object, or
-    an `index` that is not a 32-bit JSON integer) or when it has no post key. An empty
-    string is a key. Reasons are worked out for the rejected rows only.
+    Expects the columns of `with_payload`. A message is rejected when its payload is corrupt
+    (not UTF-8, not one JSON object, or an `index` that is not a 32-bit JSON integer) or when
+    it has no post key; an empty string is a key. The loose parse that tells malformed JSON
+    from a mistyped index runs only for rejected rows.
     """
-    parsed = with_payload(df.select("partition", "offset", "value"))
-    bad = parsed.filter(F.col(CORRUPT).isNotNull() | F.col("unique_id").isNull())
-    payload = F.col("value").cast("string")
+    payload = F.col(value).cast("string")
     loose = F.from_json(payload, f"{CORRUPT} STRING", STRICT_JSON)
-    staged = bad.select("partition", "offset", "value", payload.alias("payload"), CORRUPT, loose.alias("_loose"))
-    not_utf8 = F.col("value").isNotNull() & ~F.is_valid_utf8(F.col("payload"))
-    malformed = (F.col("value").isNull() | F.col("_loose").isNull() | F.col("_loose")[CORRUPT].isNotNull()
-                 | ~starts_object(F.col("payload")))
-    errors = (F.when(not_utf8, F.array(F.lit("invalid_utf8")))
+    not_utf8 = F.col(value).isNotNull() & ~F.is_valid_utf8(payload)
+    # Invalid byte sequences become replacement characters, so every payload is valid text.
+    shown = F.when(not_utf8, F.make_valid_utf8(payload)).otherwise(payload)
+    malformed = F.col(value).isNull() | loose.isNull() | loose[CORRUPT].isNotNull() | ~starts_object(payload)
+    bad = F.col(CORRUPT).isNotNull() | F.col("unique_id").isNull()
+    errors = (F.when(~bad, F.lit(None))
+              .when(not_utf8, F.array(F.lit("invalid_utf8")))
               .when(malformed, F.array(F.lit("malformed_json")))
               .when(F.col(CORRUPT).isNotNull(), F.array(F.lit("index_not_int32")))
               .otherwise(F.array(F.lit("missing_unique_id"))))
-    return staged.select("partition", "offset", "payload", errors.alias("errors"))
+    return [shown.alias("payload"), errors.alias("errors")]
+
+
+def message_rejects(df: DataFrame) -> DataFrame:
+    """Messages the stream job sets aside: partition, offset, payload text and reason codes."""
+    parsed = with_payload(df.select("partition", "offset", "value"))
+    bad = parsed.filter(F.col(CORRUPT).isNotNull() | F.col("unique_id").isNull())
+    return bad.select("partition", "offset", *reject_columns(bad))

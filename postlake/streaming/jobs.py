@@ -19,7 +19,8 @@ from postlake.sources import decode_envelopes, message_stream, overwrite_table,
 from postlake.streaming.aggregates import category_counts, current_result, hourly_counts, start_updates
 from postlake.streaming.archive import read_archive, start_archive
 from postlake.streaming.ledger import current_batch_number, read_ledger
-from postlake.streaming.load import read_sink, start_load
+from postlake.streaming.keyed import start_keyed_load
+from postlake.streaming.load import read_sink
 
 DRAIN = {"availableNow": True}
 
@@ -76,8 +77,8 @@ def stream_insert_new_posts(spark: SparkSession, root: str) -> DataFrame:
     """The streaming load: number each micro-batch durably and append posts whose key is new."""
     out = catalog.run_folder(spark, "stream_insert_new_posts")
     prior = _prepare_tables(spark, root, out)
-    _drain(start_load(log_stream(spark, root), f"{out}/sink", f"{out}/ledger", f"{out}/rejects",
-                      f"{out}/checkpoint", DRAIN))
+    _drain(start_keyed_load(log_stream(spark, root), f"{out}/sink", f"{out}/ledger", f"{out}/rejects",
+                            f"{out}/checkpoint", DRAIN))
     return read_sink(spark, f"{out}/sink").filter(F.col("batch_id") > prior)
 
 

@@ -140,7 +140,15 @@ def start_load(stream: DataFrame, sink: str, ledger: str, rejects: str, checkpoi
 
 def run_stream(spark: SparkSession, source: str | dict, sink: str, ledger: str, rejects: str, checkpoint: str,
                fmt: str = "kafka", trigger: dict | None = None, max_per_trigger: int | None = 1000,
-               max_writers: int | None = None) -> StreamingQuery:
-    """The streaming job: read the topic (or a folder of envelope files) from the earliest offset and load it."""
+               max_writers: int | None = None, key_memory: str = "state") -> StreamingQuery:
+    """The streaming job: read the topic (or a folder of envelope files) from the earliest offset and load it.
+
+    `key_memory="state"` remembers loaded keys in the query's state store (work per
+    micro-batch follows the micro-batch); "table" probes the table's keys every micro-batch.
+    """
     stream = message_stream(spark, source, fmt=fmt, max_per_trigger=max_per_trigger)
+    if key_memory == "state":
+        from postlake.streaming.keyed import start_keyed_load
+
+        return start_keyed_load(stream, sink, ledger, rejects, checkpoint, trigger, max_writers=max_writers)
     return start_load(stream, sink, ledger, rejects, checkpoint, trigger, max_writers=max_writers)

@@ -12,6 +12,7 @@ from postlake.domain import SINK_COLUMNS
 from postlake.plans import messages
 from postlake.sources import message_stream
 from postlake.streaming.ledger import read_ledger
+from postlake.streaming.keyed import start_keyed_load
 from postlake.streaming.load import read_sink, start_load
 
 DRAIN = {"availableNow": True}
@@ -21,7 +22,8 @@ class Stop(RuntimeError):
     pass
 
 
-def test_restart_loads_each_new_key_once(spark, sf001):
+@pytest.mark.parametrize("loader", [start_load, start_keyed_load], ids=["probe", "state"])
+def test_restart_loads_each_new_key_once(spark, sf001, loader):
     root = tempfile.mkdtemp(prefix="restart-log-")
     log = spark.read.parquet(f"{sf001}/post_messages.parquet")
     # The test stages the log as four files by arrival time, so the stream sees four micro-batches.
@@ -40,7 +42,7 @@ def test_restart_loads_each_new_key_once(spark, sf001):
 
     def run(**hooks):
         stream = message_stream(spark, f"{root}/inbox", fmt="parquet", max_per_trigger=1)
-        start_load(stream, *paths, DRAIN, **hooks).awaitTermination()
+        loader(stream, *paths, DRAIN, **hooks).awaitTermination()
 
     def crash_in_second_batch(epoch, number):
         if epoch == 1:
