@@ -78,7 +78,8 @@ def write_seed(spark: SparkSession, sink: str, seed: str) -> None:
     except AnalysisException:
         pass
     keys = read_sink(spark, sink).select("unique_id").filter(F.col("unique_id").isNotNull()).distinct()
-    keys.write.parquet(seed)
+    # Replaces what an interrupted earlier attempt may have left behind.
+    keys.write.mode("overwrite").parquet(seed)
 
 
 def start_keyed_load(stream: DataFrame, sink: str, ledger: str, rejects: str, checkpoint: str,
