@@ -10,6 +10,8 @@ query's keyed state instead, so a micro-batch costs work in proportion to its ow
 * Messages are grouped by key. For a key the state has not seen, the earliest message by
   (timestamp, partition, offset) is emitted and the key is marked loaded; messages of
   loaded keys are dropped. Rejected messages (corrupt payload or no key) pass through.
+  Only the key, the arrival order and the raw payload cross into Python; the emitted
+  messages are parsed and cleaned again in the JVM.
 * Each micro-batch then takes its batch number from the ledger, writes its rejects, and
   appends its new posts unless rows with that batch number already hold them (a replay
   after a failure), so nothing is appended twice.
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -40,10 +43,20 @@ from postlake.streaming.load import read_sink
 
 _LOADED = StructType([StructField("loaded", BooleanType(), False)])
 
+# What passes through the keyed state step: the key, the arrival order and the raw payload.
+_NARROW = ["unique_id", "timestamp", "partition", "offset", "value"]
 
-def routed_messages(stream: DataFrame) -> DataFrame:
-    """Every message cleaned by the stream rules, with `payload` and `errors` (NULL unless rejected)."""
+
+def _keyed_messages(stream: DataFrame) -> DataFrame:
+    """The key of each message (NULL for rejects) beside its arrival order and raw payload."""
     parsed = with_payload(stream.select("partition", "offset", "timestamp", "value"))
+    return parsed.select(*_NARROW)
+
+
+def routed_messages(messages: DataFrame) -> DataFrame:
+    """Raw messages (partition, offset, timestamp, value) cleaned by the stream rules, with
+    `payload` and `errors` (NULL unless rejected)."""
+    parsed = with_payload(messages.select("partition", "offset", "timestamp", "value"))
     routed = parsed.select("*", *reject_columns(parsed))
     return routed.select(*stream_clean_columns(), "payload", "errors")
 
@@ -57,17 +70,22 @@ def _seed_rows(spark: SparkSession, seed: str, like: DataFrame) -> DataFrame:
 
 def _first_unseen(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per key: pass rejects through; emit the earliest message of a key not loaded before."""
-    rows = pd.concat(list(frames), ignore_index=True)
-    messages = rows[~rows["_seed"].astype(bool)].drop(columns="_seed")
+    frames = list(frames)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    seed = rows["_seed"].to_numpy(dtype=bool)
     if key[0] is None:
-        if len(messages):
-            yield messages
+        if not seed.all():
+            yield rows[~seed].drop(columns="_seed")
+        return
+    if state.exists:
+        return
+    state.update((True,))
+    if seed.any():
         return
-    loaded = state.exists or bool(rows["_seed"].astype(bool).any())
-    if not loaded and len(messages):
-        yield messages.sort_values(list(ARRIVAL_ORDER), kind="mergesort").iloc[:1]
-    if not state.exists:
-        state.update((True,))
+    if len(rows) > 1:
+        first = np.lexsort(tuple(rows[c].to_numpy() for c in reversed(ARRIVAL_ORDER)))[0]
+        rows = rows.iloc[[first]]
+    yield rows.drop(columns="_seed")
 
 
 def write_seed(spark: SparkSession, sink: str, seed: str) -> None:
@@ -90,7 +108,7 @@ def start_keyed_load(stream: DataFrame, sink: str, ledger: str, rejects: str, ch
     spark = stream.sparkSession
     seed = f"{checkpoint.rstrip('/')}/seed_keys"
     write_seed(spark, sink, seed)
-    messages = routed_messages(stream).withColumn("_seed", F.lit(False))
+    messages = _keyed_messages(stream).withColumn("_seed", F.lit(False))
     both = messages.unionByName(_seed_rows(spark, seed, messages.drop("_seed")))
     out_schema = StructType([StructField(f.name, f.dataType, True) for f in messages.drop("_seed").schema.fields])
     firsts = both.groupBy("unique_id").applyInPandasWithState(
@@ -102,7 +120,7 @@ def start_keyed_load(stream: DataFrame, sink: str, ledger: str, rejects: str, ch
         number = batch_number(session, ledger, query_id, epoch_id)
         if after_numbering is not None:
             after_numbering(epoch_id, number)
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = routed_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             (batch.filter(F.col("errors").isNotNull()).select("partition", "offset", "payload", "errors")
              .write.mode("overwrite").parquet(f"{rejects}/query={query_id}/epoch={epoch_id}"))
