@@ -36,8 +36,8 @@ def strip_separator(c: Column | str, sep: str = ",") -> Column:
 
 
 def decode_payload(c: Column | str) -> Column:
-    """Bytes of a message as UTF-8 text (invalid sequences become replacement characters)."""
-    return _col(c).cast("string")
+    """Bytes of a message as UTF-8 text; invalid sequences become replacement characters."""
+    return F.make_valid_utf8(_col(c).cast("string"))
 
 
 def normalized_tags(c: Column | str, sep: str = ",") -> Column:

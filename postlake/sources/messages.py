@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from postlake.operators.barrier import computed_once
 from postlake.domain import CORRUPT, ENVELOPE_SCHEMA, PAYLOAD_COLUMNS, PAYLOAD_SCHEMA
+from postlake.functions.text import decode_payload
 from postlake.sources.json_options import STRICT_JSON, starts_object
 
 PAYLOAD_READ_SCHEMA = StructType(PAYLOAD_SCHEMA.fields + [StructField(CORRUPT, StringType(), True)])
@@ -60,7 +61,7 @@ def message_stream(spark: SparkSession, source: str | dict, fmt: str = "kafka",
 
 def decode_envelopes(df: DataFrame) -> DataFrame:
     """Key and value decoded as UTF-8 text; the other envelope columns unchanged."""
-    return df.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+    return df.select(decode_payload("key").alias("key"), decode_payload("value").alias("value"),
                      "topic", "partition", "offset", "timestamp", "timestampType")
 
 
@@ -69,7 +70,8 @@ def with_payload(df: DataFrame, value: str = "value", keep_value: bool = True) -
 
     A payload is valid when its bytes are UTF-8 and hold exactly one JSON object with an
     integer `index` within 32 bits. For corrupt payloads every field is NULL and
-    `_corrupt_record` holds the decoded text ('' when the value itself is NULL).
+    `_corrupt_record` holds the decoded text, invalid sequences replaced ('' when the value
+    itself is NULL).
 
     The JSON is parsed once, in its own projection; the validity flag and the field
     columns are read from that one parse. With `keep_value=False` the raw bytes are not
@@ -85,7 +87,7 @@ def with_payload(df: DataFrame, value: str = "value", keep_value: bool = True) -
     ok = ~F.col("_bad")
     cols = cols if keep_value else [c for c in cols if c != value]
     return computed_once(flagged.select(*cols, *[F.when(ok, p[name]).alias(name) for name in PAYLOAD_COLUMNS],
-                          F.when(F.col("_bad"), F.coalesce(F.col("_text"), F.lit(""))).alias(CORRUPT)))
+                          F.when(F.col("_bad"), F.coalesce(F.make_valid_utf8("_text"), F.lit(""))).alias(CORRUPT)))
 
 
 def parse_messages(df: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postlake.functions.text import decode_payload
 from postlake.sources import message_stream
 
 ARCHIVE_SCHEMA = "object_key STRING, last_modified TIMESTAMP, body STRING"
@@ -20,7 +21,7 @@ ARCHIVE_SCHEMA = "object_key STRING, last_modified TIMESTAMP, body STRING"
 
 def lake_objects(stream: DataFrame) -> DataFrame:
     """One lake object per non-empty message: key topic/partition/offset, producer time, payload text."""
-    payload = F.col("value").cast("string")
+    payload = decode_payload("value")
     return (stream.filter(F.col("value").isNotNull() & (F.length("value") > 0))
             .select(F.concat_ws("/", "topic", F.col("partition").cast("string"), F.col("offset").cast("string"))
                     .alias("object_key"),

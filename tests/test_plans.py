@@ -48,3 +48,12 @@ def test_cleaning_paths_stay_parallel(spark, sf0001):
 def test_parse_runs_once_per_row(spark, sf0001):
     plan = _plan(messages.stream_clean_rows(spark, sf0001).filter("unique_id IS NOT NULL"))
     assert plan.count("from_json(") == 1
+
+
+def test_decoded_text_is_valid_utf8(spark, sf001):
+    # Payloads with invalid byte sequences exist in the log; decoded text must still convert via Arrow.
+    from postlake.streaming import jobs
+
+    for df in (messages.parse_message_payloads(spark, sf001), jobs.read_message_envelopes(spark, sf001),
+               messages.stream_message_rejects(spark, sf001)):
+        assert len(df.toPandas()) == df.count()
