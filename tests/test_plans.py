@@ -57,3 +57,10 @@ def test_decoded_text_is_valid_utf8(spark, sf001):
     for df in (messages.parse_message_payloads(spark, sf001), jobs.read_message_envelopes(spark, sf001),
                messages.stream_message_rejects(spark, sf001)):
         assert len(df.toPandas()) == df.count()
+
+
+def test_top_k_per_group_is_limited_before_the_shuffle(spark, sf0001):
+    plan = _plan(upstream.top_tags_per_category(spark, sf0001))
+    partial = plan.find("WindowGroupLimit")
+    assert "Partial" in plan and partial != -1 and plan.find("Exchange hashpartitioning(category") < plan.rfind(
+        "WindowGroupLimit")
