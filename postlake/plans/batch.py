@@ -4,13 +4,11 @@ The lake is read once per job with the fixed lake schema; corrupt lines are set
 (never mixed into the snapshot), records are de-duplicated on the full row, filtered
 to allowed media types and categories, cleaned, and the snapshot table is replaced.
 
-Run as a job:  python -m postlake.plans.batch LAKE SNAPSHOT REJECTS [--lake-format objects|json]
+Run as a job:  python -m postlake batch LAKE SNAPSHOT REJECTS [--lake-format objects|json]
 """
 
 from __future__ import annotations
 
-import argparse
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -209,21 +207,6 @@ def lake_quality_profile(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct(v).alias("distinct_values"))
 
 
-def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(description="Clean the raw JSON lake and replace the snapshot table.")
-    parser.add_argument("lake", help="table of lake objects (object_key, body) or a path/glob of JSON Lines files")
-    parser.add_argument("snapshot", help="output folder of the snapshot table")
-    parser.add_argument("rejects", help="output folder of the corrupt lines")
-    parser.add_argument("--lake-format", choices=["objects", "json"], default="objects")
-    parser.add_argument("--max-writers", type=int, default=None)
-    args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("postlake-batch").getOrCreate()
-    run_batch(spark, args.lake, args.snapshot, args.rejects, args.lake_format, args.max_writers)
-
-
-if __name__ == "__main__":
-    main()
-
 
 def lake_duplicate_bodies(spark: SparkSession, root: str) -> DataFrame:
     """Lake objects whose whole text repeats, byte for byte, under other object keys.

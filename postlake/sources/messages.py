@@ -51,11 +51,11 @@ def message_stream(spark: SparkSession, source: str | dict, fmt: str = "kafka",
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
         return reader.load()
+    if starting != "earliest":
+        raise ValueError("a file stream always starts from the earliest file")
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).format(fmt)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-    if starting == "latest":
-        reader = reader.option("latestFirst", "true")
     return reader.load(source)
 
 
