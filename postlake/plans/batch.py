@@ -212,12 +212,12 @@ def lake_duplicate_bodies(spark: SparkSession, root: str) -> DataFrame:
     """Lake objects whose whole text repeats, byte for byte, under other object keys.
 
     One row per repeated body: how many objects hold it, the first object (earliest
-    last_modified, then smallest key) and the time span of the copies. Bodies are grouped
-    by a 64-bit hash and their length first, then compared exactly within a group.
+    last_modified, then smallest key) and the time span of the copies. Bodies are compared
+    exactly.
     """
     objects = catalog.read(spark, root, "post_lake")
     first = F.min(F.struct("last_modified", "object_key"))
-    groups = (objects.groupBy(F.xxhash64("body").alias("_h"), F.length("body").alias("_n"), "body")
+    groups = (objects.groupBy("body")
               .agg(F.count(F.lit(1)).alias("copies"), first["object_key"].alias("first_object"),
                    F.min("last_modified").alias("first_modified"), F.max("last_modified").alias("last_modified")))
     return groups.filter(F.col("copies") > 1).select("first_object", "copies", "first_modified", "last_modified")
