@@ -141,7 +141,9 @@ def duplicate_post_clusters(spark: SparkSession, root: str) -> DataFrame:
     from postlake.operators.components import connected_components
 
     links = _image_links(spark, root).select(F.col("unique_id").alias("node"), F.col("image_src").alias("via"))
-    comp = connected_components(spark, links)
+    # Only images shared by two or more keys link anything; the rounds run on those links alone.
+    shared = links.groupBy("via").agg(F.count_distinct("node").alias("_n")).filter("_n >= 2").select("via")
+    comp = connected_components(spark, links.join(shared, "via", "left_semi"))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size")).filter("cluster_size >= 2")
     return (comp.join(sizes, "component")
             .select(F.col("node").alias("unique_id"), F.col("component").alias("cluster_id"),
