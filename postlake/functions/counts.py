@@ -29,7 +29,7 @@ def parse_count(c: Column | str) -> Column:
 
 
 def expand_suffix(c: Column | str, suffixes: dict[str, str] | None = None) -> Column:
-    """Textual suffix expansion of the original batch job, kept for comparison with old loads.
+    """Textual suffix expansion of follower counts, as earlier snapshot loads stored them.
 
     If the text ends with a suffix (tried in the given order, case-sensitive), every
     occurrence of that suffix is replaced; otherwise the text is unchanged.

@@ -66,7 +66,7 @@ def parse_follower_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def expand_count_suffix_as_coded(spark: SparkSession, root: str) -> DataFrame:
-    """The original batch job's textual suffix expansion, for comparison with old loads."""
+    """Textual suffix expansion of follower counts, as earlier snapshot loads stored them, for comparison."""
     return _source(spark, root).select("index", "follower_count", expand_suffix("follower_count").alias("expanded"))
 
 
