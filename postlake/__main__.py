@@ -43,8 +43,9 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--max-per-trigger", type=int, default=1000)
         p.add_argument("--drain", action="store_true", help="process what is available, then stop")
         if name == "stream":
-            p.add_argument("--key-memory", choices=["state", "table"], default="state",
-                           help="remember loaded keys in streaming state, or probe the table each micro-batch")
+            p.add_argument("--key-memory", choices=["table", "state"], default="table",
+                           help="probe the table's keys each micro-batch, or remember loaded keys in streaming "
+                                "state (for tables too large to scan per micro-batch)")
 
     ingest = jobs.add_parser("ingest", help="validate submissions and publish accepted messages")
     ingest.add_argument("submissions", help="table of submissions (request_id, received_at, content_type, body)")

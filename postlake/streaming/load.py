@@ -26,9 +26,8 @@ from pyspark.sql.utils import AnalysisException
 from postlake.domain import ARRIVAL_ORDER, CORRUPT, POST_COLUMNS, SINK_SCHEMA
 from postlake.operators import exclude_known, first_by_key, split_null_keys
 from postlake.plans.cleaning import clean_stream
-from postlake.sources import append_table, message_stream, parse_messages, read_table
+from postlake.sources import append_table, message_stream, read_table, reject_columns, with_payload
 from postlake.sources.tables import Jdbc
-from postlake.sources.messages import message_rejects
 from postlake.streaming.ledger import batch_number
 
 
@@ -61,7 +60,8 @@ def stamp_new(first: DataFrame, known: DataFrame, batch_id: int, keys: Sequence[
     keys = list(keys)
     known = known.select(*keys).filter(F.col(keys[0]).isNotNull())
     if broadcast_keys:
-        known = known.join(F.broadcast(first.select(*keys)), keys, "left_semi")
+        # The matches are a subset of the (counted) batch keys, so they are broadcast as well.
+        known = F.broadcast(known.join(F.broadcast(first.select(*keys)), keys, "left_semi"))
     fresh = exclude_known(first, known, keys)
     return fresh.select(*POST_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
 
@@ -97,24 +97,22 @@ def load_batch(spark: SparkSession, messages: DataFrame, sink: str, ledger: str,
     number = batch_number(spark, ledger, query_id, epoch_id)
     if after_numbering is not None:
         after_numbering(epoch_id, number)
-    messages = messages.persist(StorageLevel.MEMORY_AND_DISK)
+    # One parse of the micro-batch feeds both the rejects and the new rows.
+    parsed = with_payload(messages.select("partition", "offset", "timestamp", "value"))
+    routed = parsed.select("*", *reject_columns(parsed)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Rejects of an epoch are replaced as a whole, so a replay writes them once.
-        (message_rejects(messages).write.mode("overwrite")
-         .parquet(f"{rejects}/query={query_id}/epoch={epoch_id}"))
-        cleaned = clean_stream(_parsed(messages))
+        (routed.filter(F.col("errors").isNotNull()).select("partition", "offset", "payload", "errors")
+         .write.mode("overwrite").parquet(f"{rejects}/query={query_id}/epoch={epoch_id}"))
+        cleaned = clean_stream(routed.filter(F.col("errors").isNull()).drop(CORRUPT))
         insert_new(spark, cleaned, sink, number, max_writers=max_writers)
     finally:
-        messages.unpersist()
+        routed.unpersist()
     if after_append is not None:
         after_append(epoch_id, number)
     return number
 
 
-def _parsed(messages: DataFrame) -> DataFrame:
-    return parse_messages(messages).filter(F.col(CORRUPT).isNull())
-
-
 def start_load(stream: DataFrame, sink: str, ledger: str, rejects: str, checkpoint: str,
                trigger: dict | None = None, after_numbering: Callable[[int, int], None] | None = None,
                max_writers: int | None = None,
@@ -140,11 +138,12 @@ def start_load(stream: DataFrame, sink: str, ledger: str, rejects: str, checkpoi
 
 def run_stream(spark: SparkSession, source: str | dict, sink: str, ledger: str, rejects: str, checkpoint: str,
                fmt: str = "kafka", trigger: dict | None = None, max_per_trigger: int | None = 1000,
-               max_writers: int | None = None, key_memory: str = "state") -> StreamingQuery:
+               max_writers: int | None = None, key_memory: str = "table") -> StreamingQuery:
     """The streaming job: read the topic (or a folder of envelope files) from the earliest offset and load it.
 
-    `key_memory="state"` remembers loaded keys in the query's state store (work per
-    micro-batch follows the micro-batch); "table" probes the table's keys every micro-batch.
+    `key_memory="table"` probes the table's keys every micro-batch (no state, no Python);
+    "state" remembers loaded keys in the query's state store, so the work per micro-batch
+    follows the micro-batch rather than the table.
     """
     stream = message_stream(spark, source, fmt=fmt, max_per_trigger=max_per_trigger)
     if key_memory == "state":
