@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from postlake.catalog import work_root
 
 
-def connected_components(spark: SparkSession, links: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """(node, component) for every node of `links`; component is the smallest node of its component.
 
     Each round's labels are checkpointed to the session's checkpoint directory, which
@@ -27,7 +27,8 @@ def connected_components(spark: SparkSession, links: DataFrame, max_rounds: int
     edges = links.select("node", "via").where(F.col("node").isNotNull() & F.col("via").isNotNull()).distinct()
     edges = edges.checkpoint()
     labels = edges.groupBy("node").agg(F.min("node").alias("component")).checkpoint()
-    for _ in range(max_rounds):
+    settled = False
+    while not settled:
         via_label = edges.join(labels, "node").groupBy("via").agg(F.min("component").alias("_c"))
         proposed = edges.join(via_label, "via").groupBy("node").agg(F.min("_c").alias("_c"))
         stepped = (labels.join(proposed, "node", "left")
@@ -38,8 +39,6 @@ def connected_components(spark: SparkSession, links: DataFrame, max_rounds: int
         jumped = (stepped.join(parents, "component", "left")
                   .select("node", F.least("component", F.coalesce("_jump", "component")).alias("component"), "_old"))
         updated = jumped.withColumn("_changed", F.col("component") < F.col("_old")).checkpoint()
-        changed = updated.filter("_changed").limit(1).count()
+        settled = updated.filter("_changed").isEmpty()
         labels = updated.select("node", "component")
-        if changed == 0:
-            break
     return labels
