@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from postlake.catalog import read, work_root
 from postlake.llm.signature_tree import BITMAP_WORDS, bitmap, possible_pairs
-from postlake.llm.slots import count_slots, mark_slots, marked, slot_of
+from postlake.llm.slots import count_slots, rows_with_ids, slot_of
 from postlake.llm.words import mixed, shingle_sets, windows, words_in_pieces
 from postlake.operators.components import connected_components
 
@@ -73,13 +73,6 @@ def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
     """The pairs (a, b) of classes whose shingle sets have a Jaccard similarity of at least `percent`."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     readers = classes.join(wanted, "class").groupBy("class").agg(F.min("doc_id").alias("doc_id")).checkpoint()
-    bits = min(27, max(16, (16 * readers.count()).bit_length()))
-    flags = docs.sparkSession.sparkContext.broadcast(mark_slots(readers.select(F.xxhash64("doc_id")), bits))
-
-    def flagged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = marked(flags.value, batch.column("slot").to_numpy(zero_copy_only=False).view(np.uint64))
-            yield batch.select(["doc_id", "text"]).filter(pa.array(keep))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,8 +91,7 @@ def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
                 keep.append(100 * both >= percent * (len(left) + len(right) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    texts = (docs.withColumn("slot", F.xxhash64("doc_id")).mapInArrow(flagged, "doc_id long, text string")
-             .join(readers, "doc_id").dropDuplicates(["class"]))
+    texts = rows_with_ids(docs, readers).dropDuplicates(["class"])
     known = texts.select("class", "text").mapInArrow(sets, "class long, shingles binary").checkpoint()
     return (pairs.join(known.toDF("a", "left"), "a").join(known.toDF("b", "right"), "b")
             .mapInArrow(compare, "a long, b long"))

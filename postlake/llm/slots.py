@@ -87,3 +87,20 @@ def marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each hash falls into a marked slot: false proves that it was not among the marked values."""
     slots = slot_of(hashes, int(len(table) * 8).bit_length() - 1)
     return (table[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1 == 1
+
+
+def rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id, text and the columns of `ids` for the rows of `docs` whose doc_id occurs in `ids`, which holds it once.
+
+    Marked slots drop most other rows where they are read, so that few texts are shuffled for the join.
+    """
+    bits = min(27, max(16, (16 * ids.count()).bit_length()))
+    flags = docs.sparkSession.sparkContext.broadcast(mark_slots(ids.select(F.xxhash64("doc_id")), bits))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch.column("slot").to_numpy(zero_copy_only=False).view(np.uint64)
+            yield batch.select(["doc_id", "text"]).filter(pa.array(marked(flags.value, slots)))
+
+    return (docs.select("doc_id", "text", F.xxhash64("doc_id").alias("slot"))
+            .mapInArrow(keep, "doc_id long, text string").join(ids, "doc_id"))

@@ -1,7 +1,8 @@
 """Words and word shingles of whole Arrow batches of texts, as numpy arrays.
 
 A word is a maximal run of characters other than space, tab, newline, vertical tab, form
-feed and carriage return. In UTF-8 these six bytes never occur inside another character, so
+feed and carriage return, or on request a run of letters and digits, where every character
+beyond ASCII counts as a letter. ASCII bytes never occur inside another character of UTF-8, so
 words are found on the bytes of a batch at once, without a Python object per word. Hashes
 have 64 bits; equal words have equal hashes, and different words share one with a chance of
 about one in 2**64 per pair.
@@ -21,6 +22,7 @@ PIECE_BYTES = 1 << 20
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(SPACES)] = True
+_IS_MARK = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 _RANDOM = np.random.default_rng(20240229)
 _EXACT_CODES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _FOLDED_CODES = _EXACT_CODES.copy()
@@ -76,10 +78,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> Words:
-    """Words of the texts in `data`; `fold_case` gives A-Z the hashes of a-z."""
+def find_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True, split_marks: bool = False) -> Words:
+    """Words of the texts in `data`; `fold_case` gives A-Z the hashes of a-z, `split_marks` keeps letters and digits."""
     size = len(data)
-    inside = ~_IS_SPACE[data]
+    inside = ~(_IS_MARK if split_marks else _IS_SPACE)[data]
     edge = np.zeros(size + 1, dtype=bool)
     edge[offsets] = True
     after_gap = edge[:-1].copy()
@@ -96,7 +98,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) ->
     return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
-def words_in_pieces(texts: pa.Array, fold_case: bool = True) -> Iterator[tuple[int, Words]]:
+def words_in_pieces(texts: pa.Array, fold_case: bool = True, split_marks: bool = False) -> Iterator[tuple[int, Words]]:
     """(number of the first text, words) for runs of whole texts of about PIECE_BYTES, to bound memory."""
     data, offsets = text_bytes(texts)
     first, count = 0, len(offsets) - 1
@@ -104,7 +106,7 @@ def words_in_pieces(texts: pa.Array, fold_case: bool = True) -> Iterator[tuple[i
         last = int(np.searchsorted(offsets, offsets[first] + PIECE_BYTES, side="right")) - 1
         last = min(max(last, first + 1), count)
         part = data[offsets[first]:offsets[last]]
-        yield first, find_words(part, offsets[first:last + 1] - offsets[first], fold_case)
+        yield first, find_words(part, offsets[first:last + 1] - offsets[first], fold_case, split_marks)
         first = last
 
 
