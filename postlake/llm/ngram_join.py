@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.catalog import read, work_root
-from postlake.llm.signature_tree import BITMAP_WORDS, bitmap, possible_pairs
-from postlake.llm.slots import count_slots, rows_with_ids, slot_of
+from postlake.llm.signature_tree import BITMAP_WORDS, bitmap, folded, greatest_overlap, possible_pairs
+from postlake.llm.slots import count_slots, mark_slots, marked, rows_with_ids, slot_of
 from postlake.llm.words import mixed, shingle_sets, windows, words_in_pieces
 from postlake.operators.components import connected_components
 
@@ -46,31 +46,68 @@ def shingle_frequencies(texts: DataFrame, width: int) -> np.ndarray:
                                              for _, words in words_in_pieces(batch.column("text"))), FREQUENCY_BITS)
 
 
-def shingle_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document its number of shingles, its class (a hash of the set), its rarest shingles and its bitmap."""
-    frequencies = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, width))
+def shingle_classes(docs: DataFrame, width: int) -> DataFrame:
+    """Per document its number of shingles, its class (a hash of the set) and the bitmap of the set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, words in words_in_pieces(batch.column("text")):
-                sizes, classes, filed, bits = [], [], [], []
-                for shingles in shingle_sets(words, width):
-                    size = len(shingles)
-                    rank = np.lexsort((shingles, frequencies.value[slot_of(shingles, FREQUENCY_BITS)]))
-                    sizes.append(size)
-                    classes.append(_set_hash(shingles) if size else None)
-                    filed.append(shingles[rank[:size - -(-percent * size // 100) + 1]].view(np.int64) if size else [])
-                    bits.append(bitmap(shingles).tobytes())
+                rows = [(len(s), _set_hash(s), bitmap(s).tobytes()) if len(s) else (0, None, None)
+                        for s in shingle_sets(words, width)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, len(sizes)), pa.array(sizes, pa.int64()),
-                     pa.array(classes, pa.int64()), pa.array(filed, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
-                    names=["doc_id", "n_shingles", "class", "filed", "bits"])
+                    [batch.column("doc_id").slice(first, len(rows)),
+                     *(pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary())))],
+                    names=["doc_id", "n_shingles", "class", "bits"])
+
+    return docs.mapInArrow(describe, "doc_id long, n_shingles long, class long, bits binary")
+
+
+def filed_shingles(docs: DataFrame, width: int, percent: int, frequencies, wanted=None) -> DataFrame:
+    """(shingle, class) for the rarest shingles of each document, as many as its similar sets cannot all lack.
 
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, class long, filed array<long>, bits binary")
+    `frequencies` is a broadcast table of `shingle_frequencies`. `wanted`, a broadcast table of marked
+    slots, leaves out shingles in other slots.
+    """
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, words in words_in_pieces(batch.column("text")):
+                filed, owner, counts = [], [], []
+                for shingles in shingle_sets(words, width):
+                    if size := len(shingles):
+                        rank = np.lexsort((shingles, frequencies.value[slot_of(shingles, FREQUENCY_BITS)]))
+                        own = shingles[rank[:size - -(-percent * size // 100) + 1]]
+                        own = own if wanted is None else own[marked(wanted.value, own)]
+                        filed.append(own)
+                        owner.append(_set_hash(shingles))
+                        counts.append(len(own))
+                if filed:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(filed).view(np.int64)),
+                                                      pa.array(np.repeat(np.array(owner, np.int64), counts))],
+                                                     names=["shingle", "class"])
+
+    return docs.mapInArrow(file, "shingle long, class long")
 
 
 def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes whose shingle sets have a Jaccard similarity of at least `percent`."""
+    """The pairs (a, b) of classes whose shingle sets have a Jaccard similarity of at least `percent`.
+
+    Bitmaps rule out most other pairs before any text is read again.
+    """
+    known = classes.join(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "class")
+    known = known.groupBy("class").agg(F.first("n_shingles").alias("size"), F.first("bits").alias("bits"))
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = zip(batch.column("size_a").to_pylist(), batch.column("size_b").to_pylist())
+            bits = ([np.frombuffer(b.as_buffer(), dtype=np.uint64) for b in pair]
+                    for pair in zip(batch.column("bits_a"), batch.column("bits_b")))
+            keep = [(100 + percent) * greatest_overlap(a, bits_a, b, bits_b) >= percent * (a + b)
+                    for (a, b), (bits_a, bits_b) in zip(sizes, bits)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    pairs = (pairs.join(known.toDF("a", "size_a", "bits_a"), "a").join(known.toDF("b", "size_b", "bits_b"), "b")
+             .mapInArrow(possible, "a long, b long").checkpoint())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     readers = classes.join(wanted, "class").groupBy("class").agg(F.min("doc_id").alias("doc_id")).checkpoint()
 
@@ -92,8 +129,8 @@ def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     texts = rows_with_ids(docs, readers).dropDuplicates(["class"])
-    known = texts.select("class", "text").mapInArrow(sets, "class long, shingles binary").checkpoint()
-    return (pairs.join(known.toDF("a", "left"), "a").join(known.toDF("b", "right"), "b")
+    full = texts.select("class", "text").mapInArrow(sets, "class long, shingles binary").checkpoint()
+    return (pairs.join(full.toDF("a", "left"), "a").join(full.toDF("b", "right"), "b")
             .mapInArrow(compare, "a long, b long"))
 
 
@@ -125,7 +162,7 @@ def _tree_candidates(filed: DataFrame, groups: DataFrame, classes: DataFrame, pe
         def pairs() -> pa.RecordBatch:
             table = pa.Table.from_batches(waiting)
             bucket, size, group, label = (table[c].to_numpy() for c in ("bucket", "n_shingles", "group", "class"))
-            bits = np.frombuffer(b"".join(table["bits"].to_pylist()), dtype=np.uint64).reshape(-1, BITMAP_WORDS)
+            bits = np.stack([folded(np.frombuffer(b.as_buffer(), dtype=np.uint64), BITMAP_WORDS) for b in table["bits"]])
             found = [np.stack([label[x], label[y]], axis=1) for x, y in possible_pairs(bucket, size, group, bits, percent)]
             found = np.unique(np.sort(np.concatenate(found), axis=1), axis=0) if found else np.zeros((0, 2), np.int64)
             return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
@@ -164,12 +201,18 @@ def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) ->
     spark = docs.sparkSession
     work_root(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = shingle_classes(docs, width, percent).checkpoint()
+    described = shingle_classes(docs, width).checkpoint()
     classes = described.filter("doc_id is not null and n_shingles > 0")
-    entries = classes.select(F.explode("filed").alias("shingle"), "class")
+    known = docs.filter("doc_id is not null")
+    frequencies = spark.sparkContext.broadcast(shingle_frequencies(known, width))
+    again = (filed_shingles(known, width, percent, frequencies).groupBy("shingle").count()
+             .filter("count > 1").select("shingle").checkpoint())
+    bits = min(27, max(16, (16 * again.count()).bit_length()))
+    wanted = spark.sparkContext.broadcast(mark_slots(again, bits))
+    entries = filed_shingles(known, width, percent, frequencies, wanted).distinct().checkpoint()
     shared = (entries.groupBy("shingle").agg(F.min("class").alias("pivot"), F.max("class").alias("last"))
               .filter("pivot <> last").select("shingle", "pivot"))
-    filed = entries.join(shared, "shingle").distinct().checkpoint()
+    filed = entries.join(shared, "shingle").checkpoint()
     closest = (filed.filter("class <> pivot").groupBy("class", "pivot").count()
                .groupBy("class").agg(F.max(F.struct("count", "pivot"))["pivot"].alias("b")).withColumnRenamed("class", "a"))
     links = _similar(closest.checkpoint(), classes, docs, width, percent).checkpoint()

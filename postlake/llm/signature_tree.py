@@ -19,12 +19,25 @@ FRONTIER = 1 << 16
 
 
 def bitmap(tokens: np.ndarray) -> np.ndarray:
-    """The bitmap of a token set, as BITMAP_WORDS 64-bit words."""
-    flags = np.zeros(BITMAP_WORDS * 64, dtype=bool)
-    flags[(tokens & np.uint64(BITMAP_WORDS * 64 - 1)).view(np.int64)] = True
+    """The bitmap of a token set as 64-bit words: at least two bits per token, and at least BITMAP_WORDS words."""
+    flags = np.zeros(max(BITMAP_WORDS * 64, 1 << (2 * len(tokens)).bit_length()), dtype=bool)
+    flags[(tokens & np.uint64(len(flags) - 1)).view(np.int64)] = True
     return np.packbits(flags).view(np.uint64)
 
 
+def folded(bits: np.ndarray, words: int) -> np.ndarray:
+    """The bitmap that the same tokens have with only `words` words."""
+    return np.bitwise_or.reduce(bits.reshape(-1, words), axis=0)
+
+
+def greatest_overlap(size_a: int, bits_a: np.ndarray, size_b: int, bits_b: np.ndarray) -> int:
+    """The most tokens that two sets of these sizes and bitmaps can share."""
+    words = min(len(bits_a), len(bits_b))
+    a, b = folded(bits_a, words), folded(bits_b, words)
+    hidden = min(size - int(np.bitwise_count(bits).sum()) for size, bits in ((size_a, a), (size_b, b)))
+    return min(size_a, size_b, int(np.bitwise_count(a & b).sum()) + hidden)
+
+
 @dataclass
 class Level:
     """Nodes of one height. `hidden` is the most tokens of a set below that share a bit with another of its tokens."""

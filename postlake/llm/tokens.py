@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 #: How the vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 400_000
+CACHED_PIECES = 250_000
 _UNSAFE_SPACE = re.compile(r"\s (?:\s|\Z)")
 
 

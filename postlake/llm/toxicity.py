@@ -206,14 +206,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scored = lru_cache(maxsize=20_000)(shared.value.score)
-        evidence = pa.list_(pa.struct([("doc_id", pa.int64()), ("toxic", pa.int64()), ("cosine", pa.float64())]))
+        scored = lru_cache(maxsize=4_000)(shared.value.score)
         for batch in batches:
             found = [scored(vector) for vector in shared.value.count(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("document"), pa.array([s for s, _ in found], pa.float64()),
-                 pa.array([[dict(zip(("doc_id", "toxic", "cosine"), n)) for n in near] for _, near in found], evidence)],
-                names=["document", "score", "evidence"])
+            near = [neighbour for _, own in found for neighbour in own]
+            fields = [pa.array([n[k] for n in near], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.float64()))]
+            ends = np.cumsum([0] + [len(own) for _, own in found])
+            evidence = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                                pa.StructArray.from_arrays(fields, ["doc_id", "toxic", "cosine"]))
+            yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array([s for s, _ in found], pa.float64()), evidence],
+                                             names=["document", "score", "evidence"])
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),
                        F.col("text").cast("string").alias("text"))
