@@ -163,8 +163,14 @@ def _tree_candidates(filed: DataFrame, groups: DataFrame, classes: DataFrame, pe
             table = pa.Table.from_batches(waiting)
             bucket, size, group, label = (table[c].to_numpy() for c in ("bucket", "n_shingles", "group", "class"))
             bits = np.stack([folded(np.frombuffer(b.as_buffer(), dtype=np.uint64), BITMAP_WORDS) for b in table["bits"]])
-            found = [np.stack([label[x], label[y]], axis=1) for x, y in possible_pairs(bucket, size, group, bits, percent)]
-            found = np.unique(np.sort(np.concatenate(found), axis=1), axis=0) if found else np.zeros((0, 2), np.int64)
+            found = [np.stack([x, y], axis=1) for x, y in possible_pairs(bucket, size, group, bits, percent)]
+            found = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
+            # A pair can meet in several buckets; its full bitmaps are compared once.
+            _, once = np.unique(np.sort(label[found], axis=1), axis=0, return_index=True)
+            whole = [np.frombuffer(b.as_buffer(), dtype=np.uint64) for b in table["bits"]]
+            keep = [(100 + percent) * greatest_overlap(int(size[x]), whole[x], int(size[y]), whole[y])
+                    >= percent * int(size[x] + size[y]) for x, y in found[once].tolist()]
+            found = np.sort(label[found[once][np.array(keep, dtype=bool)]], axis=1).reshape(-1, 2)
             return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
 
         for batch in batches:

@@ -26,6 +26,7 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 #: Least advantage of the random model over the whole string, and per character, in natural logarithms.
 MIN_RATIO, MIN_RATE = 12.0, 0.5
 SAMPLE_DOCS = 2_000
+PRIOR_PAIRS = 5.0
 
 
 def _codes(text: Column) -> Column:
@@ -43,17 +44,21 @@ def train_pair_model(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio (random over ordinary) of each character given the one before it.
 
     `samples` has `text` and the label `random`. Characters outside ALPHABET must have been removed;
-    null, empty and one-character texts teach nothing. Unseen pairs count as seen half a time.
+    null, empty and one-character texts teach nothing. Rare pairs are judged by the second character alone.
     """
     size = len(ALPHABET)
     rows = (samples.filter(F.length("text") > 1).select("random", F.explode(_pairs(_codes(F.col("text")))).alias("pair"))
             .groupBy("pair").agg(F.count_if("random").alias("random"), F.count_if(~F.col("random")).alias("ordinary")))
     counts = {row.pair: (row.random, row.ordinary) for row in rows.collect()}
+    # How often each character follows any other: what a rarely seen first character is judged by.
+    follows = [[0.5 + sum(counts.get(first * size + second, (0, 0))[k] for first in range(size)) for second in range(size)]
+               for k in (0, 1)]
     model = []
     for first in range(size):
         own = [counts.get(first * size + second, (0, 0)) for second in range(size)]
-        totals = [sum(c[k] for c in own) + size / 2 for k in (0, 1)]
-        model += [math.log((r + 0.5) / totals[0]) - math.log((o + 0.5) / totals[1]) for r, o in own]
+        likely = [[(own[second][k] + PRIOR_PAIRS * follows[k][second] / sum(follows[k]))
+                   / (sum(pair[k] for pair in own) + PRIOR_PAIRS) for second in range(size)] for k in (0, 1)]
+        model += [math.log(r) - math.log(o) for r, o in zip(*likely)]
     return model
 
 
