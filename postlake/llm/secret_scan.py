@@ -70,13 +70,13 @@ def labelled_samples(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFra
     """
     share = min(1.0, sample_docs / max(1, docs.count()))
     chosen = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    words = chosen.select(F.explode(F.array_distinct(F.regexp_extract_all(
+    words = chosen.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(
         F.col("text").cast("string"), F.lit(r"[A-Za-z]{8,}"), F.lit(0)))).alias("text"))
-    digest = F.sha2(F.col("text"), 256)
+    digest = F.sha2(F.concat_ws(" ", "doc_id", "text"), 256)
     dense = F.regexp_replace(F.base64(F.unhex(digest)), "=", "")
     drawn = words.select(F.element_at(F.array(digest, dense, F.upper(dense)), F.pmod(F.xxhash64("text"), F.lit(3)).cast("int") + 1)
                          .alias("text"))
-    return words.withColumn("random", F.lit(False)).union(drawn.withColumn("random", F.lit(True)))
+    return words.select("text").withColumn("random", F.lit(False)).union(drawn.withColumn("random", F.lit(True)))
 
 
 def randomness(text: Column, model: list[float]) -> Column:
