@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from postlake.operators.barrier import computed_once
 from postlake.domain import CONTRACT_FIELDS, CONTRACT_INT_FIELDS, CORRUPT
-from postlake.sources.json_options import STRICT_JSON, starts_object
+from postlake.sources.json_options import STRICT_JSON, is_one_object
 
 _VARIANT_SCHEMA = ", ".join(f"`{name}` VARIANT" for name in CONTRACT_FIELDS) + f", `{CORRUPT}` STRING"
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
-# An integral JSON number: the variant type of whole numbers of any size.
-_WHOLE = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\([0-9]+,0\))$"
-# A JSON number with a fraction or exponent.
-_FRACTIONAL = r"^(DOUBLE|FLOAT|DECIMAL\([0-9]+,[1-9][0-9]*\))$"
+# A JSON number without fraction or exponent; a decimal holds it only beyond 18 digits.
+_WHOLE = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\((19|2[0-9]|3[0-8]),0\))$"
+# Any other JSON number, such as 5.0.
+_FRACTIONAL = r"^(DOUBLE|FLOAT|DECIMAL\([0-9]+,[0-9]+\))$"
 # Text of an integer: optional sign and digits, optional white space around.
 _INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
@@ -61,7 +61,7 @@ def check_contract(df: DataFrame, payload: str, keep: tuple[str, ...] = ()) -> D
     text = F.col(payload).cast("string")
     parsed = df.select(*keep, text.alias("payload"), F.from_json(text, _VARIANT_SCHEMA, STRICT_JSON).alias("_p"))
     p, t = F.col("_p"), F.col("payload")
-    body_ok = t.isNotNull() & F.is_valid_utf8(t) & p.isNotNull() & p[CORRUPT].isNull() & starts_object(t)
+    body_ok = t.isNotNull() & F.is_valid_utf8(t) & p.isNotNull() & p[CORRUPT].isNull() & is_one_object(t)
     probed = parsed.select(*keep, "payload", body_ok.alias("_body_ok"),
                            *[p[n].alias(f"_v_{n}") for n in CONTRACT_FIELDS],
                            *[F.schema_of_variant(p[n]).alias(f"_k_{n}") for n in CONTRACT_FIELDS])

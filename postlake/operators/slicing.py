@@ -39,15 +39,14 @@ def with_position(df: DataFrame, position: str = "position") -> DataFrame:
 
     Rows are counted per input partition (one small row per partition), and each row's
     position is its partition's start plus its place inside the partition. The partition
-    count table holds one row per partition, so broadcasting it is bounded by the number
-    of partitions, not by the data.
+    count table holds one row per partition.
     """
     tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     starts = (tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
               .withColumn("_start", F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n"))
               .select("_pid", "_start"))
     row_in_part = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return (tagged.join(F.broadcast(starts), "_pid")
+    return (tagged.join(starts, "_pid")
             .withColumn(position, F.col("_start") + row_in_part)
             .drop("_pid", "_mid", "_start"))
 

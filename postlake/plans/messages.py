@@ -72,10 +72,11 @@ def approx_distinct_posts_hourly(spark: SparkSession, root: str, lg_k: int = 14)
 
     Sketches with 2^lg_k buckets (about 0.8% relative error at 14) are merged across
     partitions; small hours stay exact because the sketch lists its keys until it fills.
+    Sketches skip empty text, so keys get a constant first character.
     """
     v = _valid_keyed(spark, root)
     return (v.groupBy(hour_of("timestamp").alias("hour"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("unique_id", lg_k)).alias("approx_posts"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("k"), "unique_id"), lg_k)).alias("approx_posts"),
                  F.count(F.lit(1)).alias("messages")))
 
 

@@ -1,6 +1,7 @@
 """Parser settings shared by every JSON read: strict JSON, corrupt text kept instead of failing."""
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from postlake.domain import CORRUPT
 
@@ -16,6 +17,12 @@ STRICT_JSON = {
 }
 
 
-def starts_object(text: Column) -> Column:
-    """True when the text, after JSON white space, opens an object."""
-    return text.rlike(r"^[\t\n\r ]*\{")
+def is_one_object(text: Column) -> Column:
+    """Whether a text that parses as JSON is one object and nothing else but JSON white space.
+
+    The parser stops after the first complete value. Text that follows it breaks the enclosing
+    array, or makes it longer, or breaks the enclosing object.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    closed = F.json_object_keys(F.concat(F.lit('{"r":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(text.rlike(r"^[\t\n\r ]*\{") & alone & closed, F.lit(False))

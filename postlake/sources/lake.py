@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from postlake.operators.barrier import computed_once
 from postlake.domain import CORRUPT, LAKE_COLUMNS, LAKE_SCHEMA
-from postlake.sources.json_options import STRICT_JSON, starts_object
+from postlake.sources.json_options import STRICT_JSON, is_one_object
 
 LAKE_READ_SCHEMA = StructType(LAKE_SCHEMA.fields + [StructField(CORRUPT, StringType(), True)])
 
@@ -43,7 +43,7 @@ def parse_lake_lines(lines: DataFrame, line: str = "line", schema: StructType =
     text = F.col(line)
     parsed = lines.select(*cols, F.from_json(text, schema, STRICT_JSON).alias("_p"))
     p = F.col("_p")
-    flagged = parsed.select(*cols, "_p", (p.isNull() | p[CORRUPT].isNotNull() | ~starts_object(text)).alias("_bad"))
+    flagged = parsed.select(*cols, "_p", (p.isNull() | p[CORRUPT].isNotNull() | ~is_one_object(text)).alias("_bad"))
     ok = ~F.col("_bad")
     cols = cols if keep_line else [c for c in cols if c != line]
     return computed_once(flagged.select(*cols, *[F.when(ok, p[name]).alias(name) for name in fields],
@@ -96,7 +96,7 @@ def line_errors(line: str = "line") -> "F.Column":
     """Reason codes of a corrupt lake line: malformed_json, or which integer field is unusable."""
     text = F.col(line)
     loose = F.from_json(text, f"index VARIANT, downloaded VARIANT, {CORRUPT} STRING", STRICT_JSON)
-    malformed = loose.isNull() | loose[CORRUPT].isNotNull() | ~starts_object(text)
+    malformed = loose.isNull() | loose[CORRUPT].isNotNull() | ~is_one_object(text)
     typed = F.array_compact(F.array(F.when(_not_int32(loose["index"]), F.lit("index_not_int32")),
                                     F.when(_not_int32(loose["downloaded"]), F.lit("downloaded_not_int32"))))
     return (F.when(malformed, F.array(F.lit("malformed_json")))

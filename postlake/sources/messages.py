@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from postlake.operators.barrier import computed_once
 from postlake.domain import CORRUPT, ENVELOPE_SCHEMA, PAYLOAD_COLUMNS, PAYLOAD_SCHEMA
 from postlake.functions.text import decode_payload
-from postlake.sources.json_options import STRICT_JSON, starts_object
+from postlake.sources.json_options import STRICT_JSON, is_one_object
 
 PAYLOAD_READ_SCHEMA = StructType(PAYLOAD_SCHEMA.fields + [StructField(CORRUPT, StringType(), True)])
 
@@ -82,7 +82,7 @@ def with_payload(df: DataFrame, value: str = "value", keep_value: bool = True) -
     parsed = df.select(*cols, text.alias("_text"), F.from_json(text, PAYLOAD_READ_SCHEMA, STRICT_JSON).alias("_p"))
     p = F.col("_p")
     bad = (F.col(value).isNull() | ~F.is_valid_utf8(F.col("_text")) | p.isNull() | p[CORRUPT].isNotNull()
-           | ~starts_object(F.col("_text")))
+           | ~is_one_object(F.col("_text")))
     flagged = parsed.select(*cols, "_text", "_p", bad.alias("_bad"))
     ok = ~F.col("_bad")
     cols = cols if keep_value else [c for c in cols if c != value]
@@ -108,7 +108,7 @@ def reject_columns(df: DataFrame, value: str = "value") -> list:
     not_utf8 = F.col(value).isNotNull() & ~F.is_valid_utf8(payload)
     # Invalid byte sequences become replacement characters, so every payload is valid text.
     shown = F.when(not_utf8, F.make_valid_utf8(payload)).otherwise(payload)
-    malformed = F.col(value).isNull() | loose.isNull() | loose[CORRUPT].isNotNull() | ~starts_object(payload)
+    malformed = F.col(value).isNull() | loose.isNull() | loose[CORRUPT].isNotNull() | ~is_one_object(payload)
     bad = F.col(CORRUPT).isNotNull() | F.col("unique_id").isNull()
     errors = (F.when(~bad, F.lit(None))
               .when(not_utf8, F.array(F.lit("invalid_utf8")))

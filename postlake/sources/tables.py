@@ -72,9 +72,8 @@ def read_table(spark: SparkSession, table: str | Jdbc, fmt: str = "parquet", par
 
 
 def _limit_writers(df: DataFrame, max_writers: int | None) -> DataFrame:
-    if max_writers and df.rdd.getNumPartitions() > max_writers:
-        return df.coalesce(max_writers)
-    return df
+    # A repartition leaves the tasks that compute the rows as they are; only the writers are fewer.
+    return df.repartition(max_writers) if max_writers else df
 
 
 def overwrite_table(df: DataFrame, table: str | Jdbc, fmt: str = "parquet", max_writers: int | None = None,

@@ -168,3 +168,13 @@ def test_envelopes_and_profile(spark, data_dir, scale):
         assert profile[field] == {"field": field, "records": len(vals), "nulls": sum(v is None for v in vals),
                                   "empties": sum(v == "" for v in vals), "invalid": invalid,
                                   "distinct_values": len({v for v in vals if v is not None})}
+
+
+def test_text_after_an_object_is_corrupt(spark):
+    # Deliberately corrupted text.
+    good = '{"index": 1, "unique_id": "a"}'
+    bodies = [good, f" {good}\t", f"{good} x", good + good, good + "}", good + "]", good + "] }", f"{good}, {good}", f"[{good}]"]
+    rows = spark.createDataFrame([(k, bytearray(body.encode())) for k, body in enumerate(bodies)], "k int, value binary")
+    from postlake.sources.messages import with_payload
+    corrupt = {r.k: r["_corrupt_record"] is not None for r in with_payload(rows).collect()}
+    assert corrupt == {k: k > 1 for k in range(len(bodies))}
