@@ -146,9 +146,12 @@ def _tree_candidates(filed: DataFrame, groups: DataFrame, classes: DataFrame, pe
              .dropDuplicates(["class"]).join(groups, "class", "left")
              .withColumn("group", F.coalesce("group", "class")))
     placed = filed.join(known.select("class", "group"), "class")
+    # A passage puts the same classes under each of its shingles; one bucket per set of classes finds all their pairs.
     mixed_buckets = (placed.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"),
-                                                   F.count("*").alias("rows"))
-                     .filter("low <> high").select("shingle", F.ceil(F.col("rows") / BUCKET_ROWS).alias("blocks")))
+                                                   F.count("*").alias("rows"), F.bit_xor("class").alias("members"),
+                                                   F.sum(F.hash("class")).alias("check"))
+                     .filter("low <> high").groupBy("rows", "members", "check").agg(F.min("shingle").alias("shingle"))
+                     .select("shingle", F.ceil(F.col("rows") / BUCKET_ROWS).alias("blocks")))
     # A bucket too large for one tree is cut into blocks, and each two blocks meet in a tree of their own.
     block, other = F.pmod(F.xxhash64("class"), F.col("blocks")), F.col("other")
     rows = (placed.join(mixed_buckets, "shingle")
