@@ -1,9 +1,13 @@
-"""Command line for the jobs: batch, stream, archive and ingest.
+"""Command line for the jobs: batch, stream, archive, ingest and backfill.
 
     python -m postlake batch   LAKE SNAPSHOT REJECTS [--lake-format objects|json]
     python -m postlake stream  SOURCE SINK LEDGER REJECTS CHECKPOINT [--topic T --servers S]
     python -m postlake archive SOURCE LAKE CHECKPOINT [--topic T --servers S]
     python -m postlake ingest  SUBMISSIONS MESSAGES REJECTS
+    python -m postlake backfill LAKE SINK LEDGER REJECTS RUN
+
+With --database URL, the tables SNAPSHOT, SINK and LEDGER are tables of that JDBC database;
+--database-options names a JSON file with its user, password and driver.
 
 SOURCE is a folder of message envelope files, or ignored when --topic and --servers name a
 Kafka topic. Streams run until stopped; --drain processes what is there and stops.
@@ -12,9 +16,12 @@ Kafka topic. Streams run until stopped; --drain processes what is there and stop
 from __future__ import annotations
 
 import argparse
+import json
 
 from pyspark.sql import SparkSession
 
+from postlake.sources.tables import Jdbc
+
 
 def _source(args) -> tuple[str | dict, str]:
     if args.topic and args.servers:
@@ -22,6 +29,17 @@ def _source(args) -> tuple[str | dict, str]:
     return args.source, args.format
 
 
+def _table(args, name: str) -> str | Jdbc:
+    """The table called `name`: a Parquet folder, or a table of the database if one is given."""
+    if not args.database:
+        return name
+    options = {}
+    if args.database_options:
+        with open(args.database_options, encoding="utf-8") as file:
+            options = json.load(file)
+    return Jdbc(args.database, name, options)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m postlake", description="Post ingest, cleaning and loading jobs.")
     jobs = parser.add_subparsers(dest="job", required=True)
@@ -52,17 +70,31 @@ def main(argv: list[str] | None = None) -> None:
     ingest.add_argument("messages")
     ingest.add_argument("rejects")
 
+    backfill = jobs.add_parser("backfill", help="load lake records that the post table lacks")
+    for arg in ("lake", "sink", "ledger", "rejects"):
+        backfill.add_argument(arg)
+    backfill.add_argument("run", help="name of this backfill; a repeated run adds only what is missing")
+
+    for p in (batch, jobs.choices["stream"], backfill):
+        p.add_argument("--database", help="JDBC URL of the database that holds the tables")
+        p.add_argument("--database-options", help="JSON file with connection properties")
+
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"postlake-{args.job}").getOrCreate()
 
     if args.job == "batch":
         from postlake.plans.batch import run_batch
 
-        run_batch(spark, args.lake, args.snapshot, args.rejects, args.lake_format)
+        run_batch(spark, args.lake, _table(args, args.snapshot), args.rejects, args.lake_format)
     elif args.job == "ingest":
         from postlake.plans.ingest import run_ingest
 
         run_ingest(spark.read.parquet(args.submissions), args.messages, args.rejects)
+    elif args.job == "backfill":
+        from postlake.plans.loads import backfill as run_backfill
+
+        run_backfill(spark, spark.read.parquet(args.lake), _table(args, args.sink), _table(args, args.ledger),
+                     args.rejects, args.run)
     else:
         from postlake.sources import message_stream
         from postlake.streaming.archive import start_archive
@@ -74,7 +106,7 @@ def main(argv: list[str] | None = None) -> None:
         trigger = {"availableNow": True} if args.drain else None
         if args.job == "stream":
             load = start_keyed_load if args.key_memory == "state" else start_load
-            query = load(stream, args.sink, args.ledger, args.rejects, args.checkpoint, trigger)
+            query = load(stream, _table(args, args.sink), _table(args, args.ledger), args.rejects, args.checkpoint, trigger)
         else:
             query = start_archive(stream, args.lake, args.checkpoint, trigger)
         query.awaitTermination()

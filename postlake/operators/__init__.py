@@ -4,6 +4,7 @@ from postlake.operators.relational import (
     dedup_by_key,
     distinct_rows,
     exclude_known,
+    exclude_stored,
     first_by_key,
     keep_allowed,
     last_by_key,
@@ -12,6 +13,6 @@ from postlake.operators.relational import (
 from postlake.operators.slicing import preview, sample_with_replacement, slice_rows, with_position
 
 __all__ = [
-    "dedup_by_key", "distinct_rows", "exclude_known", "first_by_key", "keep_allowed", "last_by_key", "preview",
+    "dedup_by_key", "distinct_rows", "exclude_known", "exclude_stored", "first_by_key", "keep_allowed", "last_by_key", "preview",
     "sample_with_replacement", "slice_rows", "split_null_keys", "with_position",
 ]

@@ -62,6 +62,16 @@ def split_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     return df.filter(~any_null), df.filter(any_null)
 
 
+def exclude_stored(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of a small `batch` whose keys a large `table` lacks.
+
+    The keys that both hold are found first, so at most these rows of the table reach the anti
+    join. Fill the cache of `batch` before, so that Spark plans from its real size.
+    """
+    held = table.select(*keys).join(batch.select(*keys), list(keys), "left_semi")
+    return exclude_known(batch, held, keys)
+
+
 def exclude_known(df: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of `df` whose keys match no row of `known` (left anti equi-join).
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+BLOCK_ROWS = 65_536
+
 
 def _orders(order_by: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order_by]
@@ -35,33 +37,32 @@ def preview(df: DataFrame, order_by: Sequence[str | Column], limit: int = 20, ra
 
 
 def with_position(df: DataFrame, position: str = "position") -> DataFrame:
-    """Number every row densely from 0 in the frame's scan order, without a global sort.
+    """Number every row densely from 0, in an order that depends on the content of the rows alone.
 
-    Rows are counted per input partition (one small row per partition), and each row's
-    position is its partition's start plus its place inside the partition. The partition
-    count table holds one row per partition.
+    Rows are dealt over blocks by a hash of their content and ranked within their block. Only the
+    row counts of the blocks are added up in one place.
     """
-    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    starts = (tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_start", F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n"))
-              .select("_pid", "_start"))
-    row_in_part = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return (tagged.join(starts, "_pid")
-            .withColumn(position, F.col("_start") + row_in_part)
-            .drop("_pid", "_mid", "_start"))
+    blocks = max(1, df.count() // BLOCK_ROWS)
+    placed = (df.withColumn("_content", F.xxhash64(*df.columns))
+              .withColumn("_block", F.pmod("_content", F.lit(blocks))))
+    starts = (placed.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"))
+              .select("_block", (F.sum("_n").over(Window.orderBy("_block")) - F.col("_n")).alias("_start")))
+    in_block = F.row_number().over(Window.partitionBy("_block").orderBy("_content"))
+    return (placed.withColumn("_row", in_block).join(starts, "_block")
+            .withColumn(position, F.col("_start") + F.col("_row") - 1).select(*df.columns, position))
 
 
 def sample_with_replacement(spark: SparkSession, df: DataFrame, draws: int, seed: int = 100,
                             draw: str = "draw") -> DataFrame:
     """`draws` independent uniform picks of rows of `df`, numbered `draw` 0 .. draws-1.
 
-    Each draw hashes (seed, draw number) to a position in [0, row count); rows are given
-    dense positions by `with_position` and the draws are equi-joined to them. The same
-    seed and input give the same picks; a row may be picked many times.
+    Each draw hashes (seed, draw number) to a position in [0, row count). The same seed and rows
+    give the same picks, however the rows are split over files; a row may be picked many times.
+    Only a hash of each row is shuffled to number the rows.
     """
-    total = df.count()
-    positioned = with_position(df, "_position")
-    h = F.xxhash64(F.lit(seed), F.col(draw))
-    picks = (spark.range(draws).withColumnRenamed("id", draw)
-             .withColumn("_position", F.pmod(h, F.lit(max(total, 1)))))
-    return picks.join(positioned, "_position").select(draw, *df.columns)
+    rows = df.withColumn("_row_hash", F.xxhash64(*df.columns))
+    position = F.pmod(F.xxhash64(F.lit(seed), F.col(draw)), F.lit(max(df.count(), 1)))
+    picks = (spark.range(draws).withColumnRenamed("id", draw).withColumn("_position", position)
+             .join(with_position(rows.select("_row_hash"), "_position"), "_position"))
+    # Equal rows share a hash, so a draw can meet several copies of its row.
+    return picks.join(rows, "_row_hash").dropDuplicates([draw]).select(draw, *df.columns)

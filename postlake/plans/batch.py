@@ -25,7 +25,7 @@ from postlake.domain import (
 from postlake.functions import parse_count
 from postlake.operators import distinct_rows, keep_allowed, preview
 from postlake.plans.cleaning import clean_batch
-from postlake.sources import lake_rejects, overwrite_table, read_lake_files, read_lake_records, split_corrupt
+from postlake.sources import corrupt_lines, lake_rejects, overwrite_table, read_lake_files, read_lake_records, split_corrupt
 
 
 def lake_records(spark: SparkSession, lake: str, lake_format: str = "objects") -> DataFrame:
@@ -52,18 +52,10 @@ def snapshot(spark: SparkSession, root: str) -> DataFrame:
 def run_batch(spark: SparkSession, lake: str, snapshot_table: str, rejects_table: str,
               lake_format: str = "objects", max_writers: int | None = None) -> None:
     """The batch job: write corrupt lines to the rejects table, replace the snapshot table."""
-    if lake_format == "json":
-        records = read_lake_files(spark, lake)
-        rejects = records.filter(F.col(CORRUPT).isNotNull()).select(
-            "object_key", F.col(CORRUPT).alias("payload"), F.array(F.lit("malformed_or_mistyped")).alias("errors"))
-    else:
-        objects = spark.read.parquet(lake)
-        records = read_lake_records(objects)
-        rejects = lake_rejects(objects)
     # Both outputs come from one parse of the lake; the parsed records spill to disk if needed.
-    records = records.persist(StorageLevel.MEMORY_AND_DISK)
+    records = lake_records(spark, lake, lake_format).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        overwrite_table(rejects, rejects_table, max_writers=max_writers)
+        overwrite_table(corrupt_lines(records), rejects_table, max_writers=max_writers)
         good, _ = split_corrupt(records)
         overwrite_table(clean_batch(good.select(*LAKE_COLUMNS)), snapshot_table, max_writers=max_writers)
     finally:
@@ -134,13 +126,15 @@ def category_post_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def media_type_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Distinct posts per (category, media type) and their share of the category's posts."""
-    snap = snapshot(spark, root).select("category", "is_image_or_video", "unique_id")
-    pairs = snap.groupBy("category", "is_image_or_video").agg(F.count_distinct("unique_id").alias("posts"))
-    totals = snap.groupBy("category").agg(F.count_distinct("unique_id").alias("_all"))
-    # One row per category: at most the number of allowed categories.
-    return (pairs.join(F.broadcast(totals), "category")
+    media = [F.count_if(F.col("is_image_or_video") == m) > 0 for m in ALLOWED_MEDIA]
+    posts = snapshot(spark, root).groupBy("category", "unique_id").agg(*[m.alias(f"m{i}") for i, m in enumerate(media)])
+    per_type = F.array(*[F.struct(F.lit(m).alias("is_image_or_video"), F.max(f"m{i}").alias("seen"),
+                                  F.count_if(F.col(f"m{i}") & F.col("unique_id").isNotNull()).alias("posts"))
+                         for i, m in enumerate(ALLOWED_MEDIA)])
+    counted = posts.groupBy("category").agg(F.count("unique_id").alias("all"), per_type.alias("types"))
+    return (counted.select("category", "all", F.inline("types")).filter("seen")
             .select("category", "is_image_or_video", "posts",
-                    F.when(F.col("_all") > 0, F.col("posts") / F.col("_all")).alias("share")))
+                    F.when(F.col("all") > 0, F.col("posts") / F.col("all")).alias("share")))
 
 
 def follower_stats_by_category(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ names of the fields at fault (or 'body').
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,10 +44,14 @@ def publish(messages: DataFrame, sink: str | dict, fmt: str = "parquet", key: st
 
 def run_ingest(submissions: DataFrame, sink: str | dict, rejects: str, fmt: str = "parquet") -> None:
     """Validate, publish accepted records as messages and write rejected submissions."""
-    checked = check_submissions(submissions)
-    accepted = checked.filter("accepted").select("request_id", to_messages(CONTRACT_FIELDS).alias("value"))
-    publish(accepted, sink, fmt)
-    checked.filter(~F.col("accepted")).select("request_id", "payload", "errors").write.mode("append").parquet(rejects)
+    # Both outputs come from one parse.
+    checked = check_submissions(submissions).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        publish(checked.filter("accepted").select("request_id", to_messages(CONTRACT_FIELDS).alias("value")), sink, fmt)
+        (checked.filter(~F.col("accepted")).select("request_id", "payload", "errors")
+         .write.mode("append").parquet(rejects))
+    finally:
+        checked.unpersist()
 
 
 def ingest_submissions(spark: SparkSession, root: str) -> DataFrame:

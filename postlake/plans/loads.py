@@ -7,6 +7,7 @@ writes a new keyed copy of the table in which each post holds its latest version
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -16,10 +17,11 @@ from postlake.domain import ARRIVAL_ORDER, CORRUPT, LAKE_SCHEMA, POST_COLUMNS, S
 from postlake.operators import exclude_known, last_by_key, split_null_keys
 from postlake.plans.cleaning import clean_stream
 from postlake.plans.messages import stream_clean_rows
-from postlake.sources import append_table, lake_lines, overwrite_table
+from postlake.sources import lake_lines, overwrite_table
 from postlake.sources.lake import parse_lake_lines
-from postlake.streaming.ledger import batch_number, current_batch_number, read_ledger
-from postlake.streaming.load import new_rows, read_sink
+from postlake.sources.tables import Jdbc
+from postlake.streaming.ledger import batch_number, current_batch_number
+from postlake.streaming.load import insert_new, read_sink
 
 
 def _working_copies(spark: SparkSession, root: str, out: str) -> None:
@@ -27,16 +29,27 @@ def _working_copies(spark: SparkSession, root: str, out: str) -> None:
     overwrite_table(catalog.read(spark, root, "load_ledger"), f"{out}/ledger")
 
 
-def insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
-    """Append each new post of the cleaned log once, stamped with the next batch number."""
+def insert_posts(spark: SparkSession, cleaned: DataFrame, sink: str | Jdbc, rejects: str, batch_id: int) -> None:
+    """Append each new post of `cleaned` to the table at `sink`, stamped with `batch_id`.
+
+    Rows without a key go to the batch's own folder under `rejects`. A repeated call adds nothing.
+    """
+    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _, null_keyed = split_null_keys(cleaned, ["unique_id"])
+        (null_keyed.withColumn("errors", F.array(F.lit("missing_unique_id")))
+         .write.mode("overwrite").parquet(f"{rejects}/batch={batch_id}"))
+        insert_new(spark, cleaned, sink, batch_id)
+    finally:
+        cleaned.unpersist()
+
+
+def insert_if_absent(spark: SparkSession, root: str, batch_id: int = 401) -> DataFrame:
+    """Append each new post of the cleaned log once, stamped with `batch_id`, to a copy of the post table."""
     out = catalog.run_folder(spark, "insert_if_absent")
     _working_copies(spark, root, out)
-    number = int(current_batch_number(read_ledger(spark, f"{out}/ledger")).first()["batch_id"]) + 1
-    cleaned = stream_clean_rows(spark, root)
-    _, null_keyed = split_null_keys(cleaned, ["unique_id"])
-    null_keyed.withColumn("errors", F.array(F.lit("missing_unique_id"))).write.parquet(f"{out}/rejects")
-    append_table(new_rows(cleaned, read_sink(spark, f"{out}/sink"), number), f"{out}/sink")
-    return read_sink(spark, f"{out}/sink").filter(F.col("batch_id") == number)
+    insert_posts(spark, stream_clean_rows(spark, root), f"{out}/sink", f"{out}/rejects", batch_id)
+    return read_sink(spark, f"{out}/sink").filter(F.col("batch_id") == batch_id)
 
 
 # Lake records as the stream table sees them: the lake fields plus the producer's poster name.
@@ -55,19 +68,25 @@ def lake_posts(objects: DataFrame) -> DataFrame:
     return parsed.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)
 
 
-def backfill_sink_from_lake(spark: SparkSession, root: str) -> DataFrame:
-    """Load lake records into the incremental table under the stream rules, new keys only, as one batch."""
-    out = catalog.run_folder(spark, "backfill_sink_from_lake")
-    _working_copies(spark, root, out)
-    posts = lake_posts(catalog.read(spark, root, "post_lake"))
+def backfill(spark: SparkSession, objects: DataFrame, sink: str | Jdbc, ledger: str | Jdbc, rejects: str, run: str) -> int:
+    """Load lake records into the table at `sink` under the stream rules, new keys only; returns the batch number.
+
+    `run` names the backfill in the ledger: a repeated run keeps its number and adds only what is missing.
+    """
+    posts = lake_posts(objects)
     shaped = posts.select(F.col("last_modified").alias("timestamp"), F.col("object_key").alias("partition"),
                           F.col("line_no").alias("offset"), *[c for c in posts.columns
                                                               if c not in ("object_key", "last_modified", "line_no")])
-    cleaned = clean_stream(shaped.withColumn(CORRUPT, F.lit(None).cast("string")))
-    _, null_keyed = split_null_keys(cleaned, ["unique_id"])
-    null_keyed.withColumn("errors", F.array(F.lit("missing_unique_id"))).write.parquet(f"{out}/rejects")
-    number = batch_number(spark, f"{out}/ledger", f"lake-backfill:{out}", 0)
-    append_table(new_rows(cleaned, read_sink(spark, f"{out}/sink"), number), f"{out}/sink")
+    number = batch_number(spark, ledger, f"lake-backfill:{run}", 0)
+    insert_posts(spark, clean_stream(shaped.withColumn(CORRUPT, F.lit(None).cast("string"))), sink, rejects, number)
+    return number
+
+
+def backfill_sink_from_lake(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill a copy of the post table from the lake; the rows that it added."""
+    out = catalog.run_folder(spark, "backfill_sink_from_lake")
+    _working_copies(spark, root, out)
+    number = backfill(spark, catalog.read(spark, root, "post_lake"), f"{out}/sink", f"{out}/ledger", f"{out}/rejects", out)
     return read_sink(spark, f"{out}/sink").filter(F.col("batch_id") == number)
 
 

@@ -71,12 +71,11 @@ def read_json(spark: SparkSession, path: str | list[str], schema: StructType, li
 def read_lake_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Lake records from JSON Lines files on any Hadoop path or glob, with the file as object_key.
 
-    Fields of corrupt lines are NULL, as for a table of objects. Unlike the table reader,
-    Spark's file reader takes a line holding a JSON array as one record per element.
+    Lines are read by the same rules as those of a table of objects.
     """
-    df = read_json(spark, path, LAKE_READ_SCHEMA).withColumn("object_key", F.input_file_name())
-    ok = F.col(CORRUPT).isNull()
-    return df.select("object_key", *[F.when(ok, F.col(c)).alias(c) for c in LAKE_COLUMNS], CORRUPT)
+    lines = spark.read.text(path).select(F.input_file_name().alias("object_key"), F.col("value").alias("line"))
+    records = parse_lake_lines(lines.filter(~F.col("line").rlike(BLANK_LINE)), keep_line=False)
+    return records.select("object_key", *LAKE_COLUMNS, CORRUPT)
 
 
 def split_corrupt(df: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -92,20 +91,23 @@ def _not_int32(v) -> "F.Column":
     return kind.isNotNull() & (kind != "VOID") & ~F.coalesce(fits, F.lit(False))
 
 
-def line_errors(line: str = "line") -> "F.Column":
-    """Reason codes of a corrupt lake line: malformed_json, or which integer field is unusable."""
-    text = F.col(line)
-    loose = F.from_json(text, f"index VARIANT, downloaded VARIANT, {CORRUPT} STRING", STRICT_JSON)
+def corrupt_lines(records: DataFrame, key: str = "object_key") -> DataFrame:
+    """The corrupt lines among parsed records: key, payload (the line as stored) and reason codes.
+
+    A reason is malformed_json, or names the integer field that is unusable.
+    """
+    text, loose = F.col("payload"), F.col("_loose")
+    schema = f"index VARIANT, downloaded VARIANT, {CORRUPT} STRING"
+    lines = records.filter(F.col(CORRUPT).isNotNull()).select(key, F.col(CORRUPT).alias("payload"))
+    lines = lines.select("*", F.from_json(text, schema, STRICT_JSON).alias("_loose"))
     malformed = loose.isNull() | loose[CORRUPT].isNotNull() | ~is_one_object(text)
     typed = F.array_compact(F.array(F.when(_not_int32(loose["index"]), F.lit("index_not_int32")),
                                     F.when(_not_int32(loose["downloaded"]), F.lit("downloaded_not_int32"))))
-    return (F.when(malformed, F.array(F.lit("malformed_json")))
-            .when(F.size(typed) > 0, typed)
-            .otherwise(F.array(F.lit("unreadable"))))
+    return lines.select(key, "payload", F.when(malformed, F.array(F.lit("malformed_json")))
+                        .when(F.size(typed) > 0, typed)
+                        .otherwise(F.array(F.lit("unreadable"))).alias("errors"))
 
 
 def lake_rejects(objects: DataFrame, body: str = "body", key: str = "object_key") -> DataFrame:
     """Corrupt lines of the lake: object_key, payload (the line as stored) and reason codes."""
-    lines = lake_lines(objects, body=body, keep=(key,)).select(key, "line")
-    bad = parse_lake_lines(lines).filter(F.col(CORRUPT).isNotNull()).select(key, "line")
-    return bad.select(key, F.col("line").alias("payload"), line_errors("line").alias("errors"))
+    return corrupt_lines(read_lake_records(objects, body=body, keep=(key,)), key)

@@ -2,8 +2,8 @@
 
 A table is named by a path (Parquet, or another file format given as `fmt`) or by a
 `Jdbc` handle. Writes never funnel a frame into one task: `max_writers` caps the
-number of concurrent writers (JDBC connections or output files) by coalescing, which
-merges partitions without a shuffle.
+number of concurrent writers (JDBC connections or output files); without it there is
+one per partition of the frame.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 
 @dataclass(frozen=True)
@@ -71,6 +73,18 @@ def read_table(spark: SparkSession, table: str | Jdbc, fmt: str = "parquet", par
     return spark.read.format(fmt).load(table)
 
 
+def read_or_empty(spark: SparkSession, table: str | Jdbc, schema: StructType) -> DataFrame:
+    """A JDBC table or a Parquet folder; a folder that does not exist yet is an empty table."""
+    if isinstance(table, Jdbc):
+        return read_table(spark, table)
+    try:
+        return spark.read.schema(schema).parquet(table)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _limit_writers(df: DataFrame, max_writers: int | None) -> DataFrame:
     # A repartition leaves the tasks that compute the rows as they are; only the writers are fewer.
     return df.repartition(max_writers) if max_writers else df
@@ -81,8 +95,7 @@ def overwrite_table(df: DataFrame, table: str | Jdbc, fmt: str = "parquet", max_
     """Replace a table with the rows of `df`."""
     df = _limit_writers(df, max_writers)
     if isinstance(table, Jdbc):
-        (df.write.mode("overwrite").option("numPartitions", max_writers or df.rdd.getNumPartitions())
-         .jdbc(table.url, table.table, properties=dict(table.properties)))
+        df.write.mode("overwrite").jdbc(table.url, table.table, properties=dict(table.properties))
         return
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
@@ -96,7 +109,6 @@ def append_table(df: DataFrame, table: str | Jdbc, fmt: str = "parquet", max_wri
     df = _limit_writers(df, max_writers)
     if isinstance(table, Jdbc):
         (df.write.mode("append").option("batchsize", batch_size)
-         .option("numPartitions", max_writers or df.rdd.getNumPartitions())
          .jdbc(table.url, table.table, properties=dict(table.properties)))
         return
     df.write.mode("append").format(fmt).save(table)

@@ -8,12 +8,13 @@ running with a one-second trigger.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake import catalog
 from postlake.domain import SINK_COLUMNS
-from postlake.operators import exclude_known
+from postlake.operators import exclude_stored
 from postlake.plans.cleaning import STREAM_CLEAN_COLUMNS, clean_stream
 from postlake.sources import decode_envelopes, message_stream, overwrite_table, parse_messages, stream_glob
 from postlake.streaming.aggregates import category_counts, current_result, hourly_counts, start_updates
@@ -50,10 +51,21 @@ def read_message_envelopes(spark: SparkSession, root: str) -> DataFrame:
 def exclude_known_keys_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream form of the key exclusion: arriving cleaned messages whose key the static table lacks."""
     out = catalog.run_folder(spark, "exclude_known_keys_stream")
-    known = catalog.read(spark, root, "post_sink").filter(F.col("unique_id").isNotNull())
-    cleaned = clean_stream(parse_messages(log_stream(spark, root)))
-    _stream_to_table(exclude_known(cleaned, known, ["unique_id"]).select(*STREAM_CLEAN_COLUMNS), out)
-    return spark.read.parquet(f"{out}/table")
+    known = catalog.read(spark, root, "post_sink")
+
+    def write_unknown(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            batch.count()  # fills the cache, so the join with the table is planned from its real size
+            # A repeated micro-batch replaces what it wrote before.
+            exclude_stored(batch, known, ["unique_id"]).write.mode("overwrite").parquet(f"{out}/table/epoch={epoch_id}")
+        finally:
+            batch.unpersist()
+
+    cleaned = clean_stream(parse_messages(log_stream(spark, root))).select(*STREAM_CLEAN_COLUMNS)
+    _drain(cleaned.writeStream.foreachBatch(write_unknown).option("checkpointLocation", f"{out}/checkpoint")
+           .trigger(**DRAIN).start())
+    return spark.read.parquet(f"{out}/table").select(*STREAM_CLEAN_COLUMNS)
 
 
 def archive_messages_to_lake(spark: SparkSession, root: str) -> DataFrame:

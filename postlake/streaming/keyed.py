@@ -46,6 +46,8 @@ _LOADED = StructType([StructField("loaded", BooleanType(), False)])
 # What passes through the keyed state step: the key, the arrival order and the raw payload.
 _NARROW = ["unique_id", "timestamp", "partition", "offset", "value"]
 
+REJECT_GROUPS = 64
+
 
 def _keyed_messages(stream: DataFrame) -> DataFrame:
     """The key of each message (NULL for rejects) beside its arrival order and raw payload."""
@@ -70,22 +72,21 @@ def _seed_rows(spark: SparkSession, seed: str, like: DataFrame) -> DataFrame:
 
 def _first_unseen(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per key: pass rejects through; emit the earliest message of a key not loaded before."""
-    frames = list(frames)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    seed = rows["_seed"].to_numpy(dtype=bool)
     if key[0] is None:
-        if not seed.all():
-            yield rows[~seed].drop(columns="_seed")
-        return
-    if state.exists:
-        return
-    state.update((True,))
-    if seed.any():
+        for rows in frames:
+            yield rows[~rows["_seed"].to_numpy(dtype=bool)][_NARROW]
         return
-    if len(rows) > 1:
-        first = np.lexsort(tuple(rows[c].to_numpy() for c in reversed(ARRIVAL_ORDER)))[0]
-        rows = rows.iloc[[first]]
-    yield rows.drop(columns="_seed")
+    loaded, first = state.exists, None
+    for rows in frames:
+        # One row at most is kept between frames, however many messages the key has.
+        loaded = loaded or bool(rows["_seed"].any())
+        if not loaded:
+            rows = rows if first is None else pd.concat([first, rows], ignore_index=True)
+            first = rows.iloc[[np.lexsort(tuple(rows[c].to_numpy() for c in reversed(ARRIVAL_ORDER)))[0]]]
+    if not state.exists:
+        state.update((True,))
+    if not loaded:
+        yield first[_NARROW]
 
 
 def write_seed(spark: SparkSession, sink: str, seed: str) -> None:
@@ -110,8 +111,10 @@ def start_keyed_load(stream: DataFrame, sink: str, ledger: str, rejects: str, ch
     write_seed(spark, sink, seed)
     messages = _keyed_messages(stream).withColumn("_seed", F.lit(False))
     both = messages.unionByName(_seed_rows(spark, seed, messages.drop("_seed")))
-    out_schema = StructType([StructField(f.name, f.dataType, True) for f in messages.drop("_seed").schema.fields])
-    firsts = both.groupBy("unique_id").applyInPandasWithState(
+    out_schema = StructType([StructField(f.name, f.dataType, True) for f in messages.select(*_NARROW).schema.fields])
+    # Rejects have no key and need no state, so they are spread over many groups.
+    spread = F.when(F.col("unique_id").isNull(), F.pmod(F.xxhash64("partition", "offset"), F.lit(REJECT_GROUPS)))
+    firsts = both.withColumn("_spread", F.coalesce(spread, F.lit(0))).groupBy("unique_id", "_spread").applyInPandasWithState(
         _first_unseen, out_schema, _LOADED, "append", GroupStateTimeout.NoTimeout)
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:

@@ -10,24 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from postlake.domain import LEDGER_SCHEMA
-from postlake.sources.tables import Jdbc, append_table, literal_row, read_table
+from postlake.sources.tables import Jdbc, append_table, literal_row, read_or_empty
 
 
 def read_ledger(spark: SparkSession, ledger: str | Jdbc) -> DataFrame:
     """The ledger table (a Parquet folder or a JDBC table), or an empty one when it does not exist yet.
 
-    A JDBC ledger lets the database's index answer each micro-batch's lookup; a Parquet
-    ledger gains one small file per micro-batch and is listed in full on every lookup.
+    Each lookup reads the whole ledger, which has one row per micro-batch; a Parquet ledger also
+    gains one small file per micro-batch.
     """
-    if isinstance(ledger, Jdbc):
-        return read_table(spark, ledger)
-    try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
-    except AnalysisException:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return read_or_empty(spark, ledger, LEDGER_SCHEMA)
 
 
 def current_batch_number(ledger: DataFrame) -> DataFrame:

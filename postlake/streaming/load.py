@@ -21,24 +21,18 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from postlake.domain import ARRIVAL_ORDER, CORRUPT, POST_COLUMNS, SINK_SCHEMA
-from postlake.operators import exclude_known, first_by_key, split_null_keys
+from postlake.operators import exclude_stored, first_by_key, split_null_keys
 from postlake.plans.cleaning import clean_stream
-from postlake.sources import append_table, message_stream, read_table, reject_columns, with_payload
-from postlake.sources.tables import Jdbc
+from postlake.sources import append_table, message_stream, reject_columns, with_payload
+from postlake.sources.tables import Jdbc, read_or_empty
 from postlake.streaming.ledger import batch_number
 
 
 def read_sink(spark: SparkSession, sink: str | Jdbc) -> DataFrame:
     """The incremental table (a Parquet folder or a JDBC table), or an empty one before the first load."""
-    if isinstance(sink, Jdbc):
-        return read_table(spark, sink)
-    try:
-        return spark.read.schema(SINK_SCHEMA).parquet(sink)
-    except AnalysisException:
-        return spark.createDataFrame([], SINK_SCHEMA)
+    return read_or_empty(spark, sink, SINK_SCHEMA)
 
 
 def earliest_per_key(cleaned: DataFrame, keys: Sequence[str] = ("unique_id",),
@@ -48,22 +42,9 @@ def earliest_per_key(cleaned: DataFrame, keys: Sequence[str] = ("unique_id",),
     return first_by_key(keyed, keys, order)
 
 
-def stamp_new(first: DataFrame, known: DataFrame, batch_id: int, keys: Sequence[str] = ("unique_id",),
-              broadcast_keys: bool = False) -> DataFrame:
-    """Rows of `first` (one per key) whose key `known` lacks, stamped with batch_id.
-
-    With `broadcast_keys`, the keys of `known` that `first` carries are found by a semi
-    join that broadcasts the keys of `first` (the caller has checked their number), so the
-    ever-growing `known` table is scanned but never shuffled; otherwise a plain anti join
-    lets Spark choose the strategy from measured sizes.
-    """
-    keys = list(keys)
-    known = known.select(*keys).filter(F.col(keys[0]).isNotNull())
-    if broadcast_keys:
-        # The matches are a subset of the (counted) batch keys, so they are broadcast as well.
-        known = F.broadcast(known.join(F.broadcast(first.select(*keys)), keys, "left_semi"))
-    fresh = exclude_known(first, known, keys)
-    return fresh.select(*POST_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
+def stamp_new(first: DataFrame, known: DataFrame, batch_id: int, keys: Sequence[str] = ("unique_id",)) -> DataFrame:
+    """Rows of `first` (one per key) whose key `known` lacks, stamped with batch_id."""
+    return exclude_stored(first, known, keys).select(*POST_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
 
 
 def new_rows(cleaned: DataFrame, known: DataFrame, batch_id: int, keys: Sequence[str] = ("unique_id",),
@@ -72,20 +53,14 @@ def new_rows(cleaned: DataFrame, known: DataFrame, batch_id: int, keys: Sequence
     return stamp_new(earliest_per_key(cleaned, keys, order), known, batch_id, keys)
 
 
-def insert_new(spark: SparkSession, cleaned: DataFrame, sink: str, batch_id: int,
+def insert_new(spark: SparkSession, cleaned: DataFrame, sink: str | Jdbc, batch_id: int,
                keys: Sequence[str] = ("unique_id",), order: Sequence[str] = ARRIVAL_ORDER,
-               max_writers: int | None = None, broadcast_limit: int = 1_000_000) -> None:
-    """Append the new posts of `cleaned` to the table at `sink`, stamped with `batch_id`.
-
-    A micro-batch is capped (offsets per trigger), so it usually carries few keys: when it
-    has at most `broadcast_limit`, they are broadcast to probe the table instead of
-    shuffling the table.
-    """
+               max_writers: int | None = None) -> None:
+    """Append the new posts of `cleaned` to the table at `sink`, stamped with `batch_id`."""
     first = earliest_per_key(cleaned, keys, order).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        small = first.count() <= broadcast_limit
-        rows = stamp_new(first, read_sink(spark, sink), batch_id, keys, broadcast_keys=small)
-        append_table(rows, sink, max_writers=max_writers)
+        first.count()  # fills the cache, so the join with the table is planned from its real size
+        append_table(stamp_new(first, read_sink(spark, sink), batch_id, keys), sink, max_writers=max_writers)
     finally:
         first.unpersist()
 

@@ -24,3 +24,12 @@ def test_batch_stream_archive_and_ingest(spark, sf0001):
     main(["ingest", f"{sf0001}/post_submissions.parquet", f"{root}/messages", f"{root}/irej"])
     total = spark.read.parquet(f"{sf0001}/post_submissions.parquet").count()
     assert spark.read.parquet(f"{root}/messages").count() + spark.read.parquet(f"{root}/irej").count() == total
+
+
+def test_a_repeated_backfill_adds_nothing(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="cli-")
+    counts = []
+    for _ in range(2):
+        main(["backfill", f"{sf0001}/post_lake.parquet", f"{root}/sink", f"{root}/ledger", f"{root}/rejects", "june"])
+        counts.append((spark.read.parquet(f"{root}/sink").count(), spark.read.parquet(f"{root}/ledger").count()))
+    assert counts[0] == counts[1] and counts[0][0] > 0 and counts[0][1] == 1

@@ -46,3 +46,10 @@ def test_archive_feeds_the_batch_job_unchanged(spark):
     assert snap == Counter({("a", "Ink study v1"): 1, ("b", "Über 😀"): 1, ("c", "Ink study v1"): 1})
     # The pretty-printed record spans four lines, each of them corrupt on its own.
     assert spark.read.parquet(f"{root}/rejects").count() == 4
+
+
+def test_a_line_with_an_array_of_records_is_corrupt_in_files_too(spark, tmp_path):
+    # Made-up records.
+    (tmp_path / "a.json").write_text('[{"index": 1}, {"index": 2}]\n{"index": 3}\n')
+    rows = read_lake_files(spark, str(tmp_path)).collect()
+    assert sorted((r["index"] or 0, r["_corrupt_record"]) for r in rows) == [(0, '[{"index": 1}, {"index": 2}]'), (3, None)]

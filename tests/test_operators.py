@@ -114,3 +114,9 @@ def test_range_predicates_cover_every_value_once(lo, width, n, values):
 
     for x in values:
         assert sum(1 for p in preds if holds(p, x)) == 1, (x, preds)
+
+
+def test_sample_does_not_depend_on_how_rows_are_split(spark):
+    df = spark.range(5_000).selectExpr("id", "id % 7 AS kind")
+    one, other = (sample_with_replacement(spark, df.repartition(n), 500, seed=3) for n in (1, 9))
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, other.collect()))
