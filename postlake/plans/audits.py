@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake import catalog
+from postlake.domain import CORRUPT
+from postlake.functions import allowed_or_null, split_list
 from postlake.plans.batch import snapshot
+from postlake.plans.ingest import check_submissions
+from postlake.sources.lake import read_lake_records
+from postlake.sources.messages import with_payload
 
 
 def sink_integrity_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -84,6 +91,40 @@ def lake_sink_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                     .alias("side")))
 
 
+def lake_to_sink_daily_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of the lake: its posts, and how many the incremental table holds, lacks, or has under another category."""
+    records = read_lake_records(catalog.read(spark, root, "post_lake"), keep=("last_modified",))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("last_modified") / 86_400_000_000).cast("int"))
+    seen = (records.filter(F.col(CORRUPT).isNull() & F.col("unique_id").isNotNull())
+            .select(day.alias("day"), "unique_id", split_list(allowed_or_null("category")).alias("category")).distinct())
+    stored = (catalog.read(spark, root, "post_sink").filter("unique_id is not null")
+              .select("unique_id", F.col("category").alias("stored_category"), F.lit(True).alias("stored")).distinct())
+    same = F.col("stored").isNotNull() & F.col("category").eqNullSafe(F.col("stored_category"))
+    posts = (seen.join(stored, "unique_id", "left").groupBy("day", "unique_id")
+             .agg(F.bool_or(F.col("stored").isNotNull()).alias("stored"), F.bool_or(same).alias("same")))
+    return posts.groupBy("day").agg(
+        F.count(F.lit(1)).alias("keys"), F.count_if("same").alias("loaded"), F.count_if(~F.col("stored")).alias("not_loaded"),
+        F.count_if(F.col("stored") & ~F.col("same")).alias("other_category"))
+
+
+def post_stage_trace(spark: SparkSession, root: str) -> DataFrame:
+    """How often each post occurs in the upstream table, accepted submissions, messages, lake and incremental table."""
+    log = catalog.read(spark, root, "post_messages").select("topic", "partition", "offset", "value")
+    stages = {
+        "source": catalog.read(spark, root, "post_source"),
+        "accepted": check_submissions(catalog.read(spark, root, "post_submissions")).filter("accepted"),
+        # A message that was exported twice counts once.
+        "messages": with_payload(log, keep_value=False).select("topic", "partition", "offset", "unique_id").distinct(),
+        "lake": read_lake_records(catalog.read(spark, root, "post_lake")),
+        "loaded": catalog.read(spark, root, "post_sink"),
+    }
+    # Corrupt records have no key, so they drop out here.
+    found = [df.filter("unique_id is not null").select("unique_id", F.lit(stage).alias("stage"))
+             for stage, df in stages.items()]
+    return (reduce(DataFrame.union, found).groupBy("unique_id")
+            .agg(*[F.count_if(F.col("stage") == stage).alias(stage) for stage in stages]))
+
+
 # ---- reference SQL (DuckDB) stating what the queries above return --------------------------
 
 SINK_KEY_DEFECTS_SQL = """

@@ -85,3 +85,21 @@ def submission_acceptance_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return checked.groupBy(hour_of("received_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("submissions"), F.count_if(acc).alias("accepted"),
         F.count_if(~acc).alias("rejected"), F.count_distinct(F.when(acc, F.col("unique_id"))).alias("distinct_keys"))
+
+
+def submission_duplicate_resends(spark: SparkSession, root: str) -> DataFrame:
+    """Bodies submitted more than once, compared exactly, with their first and last request."""
+    return (catalog.read(spark, root, "post_submissions").groupBy("body").agg(
+        F.count(F.lit(1)).alias("submissions"),
+        F.min("request_id").alias("first_request_id"), F.max("request_id").alias("last_request_id"),
+        F.min("received_at").alias("first_received_at"), F.max("received_at").alias("last_received_at"))
+        .filter("submissions > 1"))
+
+
+# ---- reference SQL (DuckDB) stating what the queries above return --------------------------
+
+RESENT_SUBMISSIONS_SQL = """
+SELECT body, count(*) AS submissions, min(request_id) AS first_request_id, max(request_id) AS last_request_id,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM post_submissions GROUP BY body HAVING count(*) > 1
+"""

@@ -14,7 +14,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from postlake import catalog
 from postlake.domain import ARRIVAL_ORDER, CORRUPT, LAKE_SCHEMA, POST_COLUMNS, SINK_COLUMNS
-from postlake.operators import exclude_known, last_by_key, split_null_keys
+from postlake.functions import allowed_or_null, outlier, parse_count, split_list
+from postlake.operators import exclude_known, first_by_key, last_by_key, split_null_keys
 from postlake.plans.cleaning import clean_stream
 from postlake.plans.messages import stream_clean_rows
 from postlake.sources import lake_lines, overwrite_table
@@ -117,6 +118,53 @@ def current_batch_number_query(spark: SparkSession, root: str) -> DataFrame:
     return current_batch_number(catalog.read(spark, root, "load_ledger"))
 
 
+def repaired(table: DataFrame, objects: DataFrame, last_faulty_batch: int) -> DataFrame:
+    """One row per key of `table`, the one of its first load, with values of the older loader made anew.
+
+    Rows of batches up to `last_faulty_batch` take follower count and category from the key's first
+    lake record that has a text for them, and keep their own where no record has one.
+    """
+    standing = first_by_key(table.filter("unique_id is not null").select(*SINK_COLUMNS), ["unique_id"],
+                            ["batch_id", *SINK_COLUMNS])
+
+    def first_text(name: str):
+        place = F.struct("last_modified", "object_key", "line_no", name)
+        return F.min(F.when(F.col(name).isNotNull(), place))[name].alias(f"lake_{name}")
+
+    texts = (lake_posts(objects).filter("unique_id is not null").groupBy("unique_id")
+             .agg(first_text("follower_count"), first_text("category")))
+    old = F.col("batch_id") <= last_faulty_batch
+    count, category = old & F.col("lake_follower_count").isNotNull(), old & F.col("lake_category").isNotNull()
+    return standing.join(texts, "unique_id", "left").withColumns({
+        "follower_count": F.when(count, parse_count("lake_follower_count")).otherwise(F.col("follower_count")),
+        "category": F.when(category, split_list(allowed_or_null("lake_category"))).otherwise(F.col("category")),
+        "category_outlier": F.when(category, outlier("lake_category")).otherwise(F.col("category_outlier")),
+    }).select(*SINK_COLUMNS)
+
+
+def repair_table(spark: SparkSession, objects: DataFrame, sink: str | Jdbc, rejects: str,
+                 last_faulty_batch: int = 240) -> str:
+    """Repair the table at `sink` in place; rows without a key go to `rejects`. Returns the folder of the repaired rows.
+
+    The repaired rows are complete in that folder before the table is replaced, so a run stopped
+    while it replaces the table loses nothing: write the folder to the table again.
+    """
+    staged = catalog.run_folder(spark, "repaired_table")
+    table = read_sink(spark, sink)
+    table.filter("unique_id is null").write.mode("append").parquet(rejects)
+    overwrite_table(repaired(table, objects, last_faulty_batch), staged)
+    overwrite_table(spark.read.parquet(staged), sink)
+    return staged
+
+
+def repair_incremental_table(spark: SparkSession, root: str) -> DataFrame:
+    """Repair a copy of the incremental table from the lake and read it back."""
+    out = catalog.run_folder(spark, "repair_incremental_table")
+    overwrite_table(catalog.read(spark, root, "post_sink").select(*SINK_COLUMNS), f"{out}/sink")
+    repair_table(spark, catalog.read(spark, root, "post_lake"), f"{out}/sink", f"{out}/rejects")
+    return read_sink(spark, f"{out}/sink")
+
+
 # ---- reference SQL (DuckDB) stating what the queries above return --------------------------
 
 LATEST_BATCH_NUMBER_SQL = """

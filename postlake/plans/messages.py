@@ -17,7 +17,8 @@ from postlake.operators import exclude_known, first_by_key
 from postlake.operators.contract import validate
 from postlake.plans.cleaning import STREAM_CLEAN_COLUMNS, clean_stream
 from postlake.sources import parse_messages
-from postlake.sources.messages import message_rejects, with_payload
+from postlake.sources.json_options import STRICT_JSON
+from postlake.sources.messages import message_rejects, reject_columns, with_payload
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
@@ -175,6 +176,56 @@ def outlier_category_values(spark: SparkSession, root: str) -> DataFrame:
                                              F.count_distinct("unique_id").alias("posts"))
 
 
+def stream_rejects_by_reason_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected messages per hour of producer time and fault: `body`, `index` or `unique_id`.
+
+    `body` stands alone: the value is not exactly one JSON object. A message with an unusable
+    index and no key counts under both.
+    """
+    parsed = with_payload(_log(spark, root).select("timestamp", "value"))
+    rejects = (parsed.filter(F.col(CORRUPT).isNotNull() | F.col("unique_id").isNull())
+               .select("timestamp", *reject_columns(parsed)).withColumn("code", F.col("errors")[0]))
+    keyless = F.from_json("payload", "unique_id STRING", STRICT_JSON)["unique_id"].isNull()
+    reasons = (F.when(F.col("code").isin("invalid_utf8", "malformed_json"), F.array(F.lit("body")))
+               .otherwise(F.array_compact(F.array(F.when(F.col("code") == "index_not_int32", F.lit("index")),
+                                                  F.when(keyless, F.lit("unique_id"))))))
+    return (rejects.select(hour_of("timestamp").alias("hour"), F.explode(reasons).alias("reason"))
+            .groupBy("hour", "reason").agg(F.count(F.lit(1)).alias("rejects")))
+
+
+VERSIONED_COLUMNS = ["index", "title", "follower_count", "tag_list", "is_image_or_video", "image_src", "save_location",
+                     "category", "category_outlier"]
+
+
+def post_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """One row per period in which a post stayed the same, with its values and the time it was valid.
+
+    Rows are compared within blocks of one post and one hour, so a post with very many messages is
+    spread over tasks. Each block starts from the last state of the post's block before it.
+    Copies of a message follow each other and are equal, so they start no version.
+    """
+    rows = (stream_clean_rows(spark, root).filter("unique_id is not null")
+            .select("unique_id", hour_of("timestamp").alias("hour"), F.struct(*ARRIVAL_ORDER).alias("at"),
+                    F.struct(*VERSIONED_COLUMNS).alias("state")))
+    by_hour = Window.partitionBy("unique_id").orderBy("hour")
+    in_hour = Window.partitionBy("unique_id", "hour").orderBy(F.col("at").asc_nulls_first())
+    ends = rows.groupBy("unique_id", "hour").agg(F.max_by("state", "at").alias("state"))
+    carried = (ends.withColumn("state", F.lag("state").over(by_hour)).filter("state is not null")
+               .select("unique_id", "hour", F.lit(None).cast(rows.schema["at"].dataType).alias("at"), "state"))
+    changes = (rows.unionByName(carried).withColumn("before", F.lag("state").over(in_hour))
+               .filter(F.col("at").isNotNull() & ~F.col("state").eqNullSafe(F.col("before")))
+               .select("unique_id", "hour", "at", "state", F.row_number().over(in_hour).alias("number"),
+                       F.lead("at.timestamp").over(in_hour).alias("next")))
+    blocks = changes.groupBy("unique_id", "hour").agg(F.count(F.lit(1)).alias("versions"),
+                                                      F.min("at.timestamp").alias("first"))
+    blocks = blocks.select("unique_id", "hour", F.lead("first").over(by_hour).alias("next_block"),
+                           (F.sum("versions").over(by_hour) - F.col("versions")).alias("earlier"))
+    return (changes.join(blocks, ["unique_id", "hour"])
+            .select("unique_id", (F.col("earlier") + F.col("number")).alias("version"),
+                    F.col("at.timestamp").alias("valid_from"), F.coalesce("next", "next_block").alias("valid_to"),
+                    "state.*"))
+
+
 # ---- reference SQL (DuckDB) stating what the queries above return --------------------------
 
 PARTITION_OFFSET_GAPS_SQL = """

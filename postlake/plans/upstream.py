@@ -157,6 +157,26 @@ def impute_category_classifier(spark: SparkSession, root: str) -> DataFrame:
     return impute_categories(_source(spark, root))
 
 
+def related_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of tags found on the same posts, and how much more often than by chance (`lift`).
+
+    A post carries the tags of all its rows, each once, so repeated rows change nothing.
+    """
+    tags = F.array_sort(F.array_distinct(F.flatten(F.collect_set(normalized_tags("tag_list")))))
+    posts = _source(spark, root).filter("unique_id is not null").groupBy("unique_id").agg(tags.alias("tags"))
+    total = posts.count()
+    # Each tag is also paired with itself, which counts the posts that carry it.
+    pairs = (posts.select("tags", F.posexplode("tags").alias("at", "tag_a"))
+             .select("tag_a", F.explode(F.slice("tags", F.col("at") + 1, F.size("tags") - F.col("at"))).alias("tag_b"))
+             .groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("posts")))
+    single = pairs.filter("tag_a = tag_b")
+    return (pairs.filter("tag_a <> tag_b")
+            .join(single.select("tag_a", F.col("posts").alias("with_a")), "tag_a")
+            .join(single.select("tag_b", F.col("posts").alias("with_b")), "tag_b")
+            .select("tag_a", "tag_b", "posts", (F.col("posts").cast("double") * total
+                                                / (F.col("with_a").cast("double") * F.col("with_b"))).alias("lift")))
+
+
 # ---- reference SQL (DuckDB) stating what the queries above return --------------------------
 
 _ALLOWED_LIST = ", ".join(f"'{c}'" for c in ALLOWED_CATEGORIES)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from postlake.plans import audits, loads, messages, upstream
+from postlake.plans import audits, ingest, loads, messages, upstream
 from tests.compare import diff, duckdb_rows, spark_rows
 
 TABLES = ["post_messages", "post_lake", "post_source", "post_submissions", "post_sink", "load_ledger"]
@@ -29,6 +29,7 @@ CASES = [
     (audits.sink_rows_per_batch, audits.SINK_ROWS_PER_BATCH_SQL),
     (audits.ledger_integrity_audit, audits.LEDGER_DEFECTS_SQL),
     (loads.current_batch_number_query, loads.LATEST_BATCH_NUMBER_SQL),
+    (ingest.submission_duplicate_resends, ingest.RESENT_SUBMISSIONS_SQL),
 ]
 
 
