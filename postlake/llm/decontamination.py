@@ -2,7 +2,9 @@
 
 Texts are canonicalised into templates: numbers, names and units of measure become typed
 placeholders, all other words stay. Documents that share enough template windows with a benchmark
-item, in the same order, hold its question. For a question with other values to count, the values
+item, in the same order, hold its question. Names are told by their capital letters, so a second form
+of the template keeps them as words: it finds copies in capitals or small letters. Both forms compare
+words without regard to case. For a question with other values to count, the values
 must have been exchanged consistently: one value of the item always stands for one value in the
 document.
 """
@@ -53,14 +55,21 @@ def _capital(words: Words) -> np.ndarray:
             | ((first == 0xD0) & (second >= 0x80) & (second <= 0xAF)))
 
 
-def template(words: Words, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per word its template token and its value: the word's hash under a placeholder, else 0.
+def _folded_hashes(texts: pa.Array) -> np.ndarray:
+    """The hashes of all words, equal for words that differ only in case in any script."""
+    folded = pa.array([(text.as_py() or "").casefold() for text in texts], pa.large_string())
+    return find_words(*text_bytes(folded), split_marks=True).hashes
 
-    A capitalised word is a name unless it starts a text or follows the end of a sentence.
+
+def template(words: Words, hashes: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per word its template token, and whether it is a number or unit and whether it is a name.
+
+    A capitalised word is a name unless it starts a text or follows the end of a sentence. Names keep
+    their `hashes` as tokens, numbers and units become placeholders.
     """
-    tokens = words.hashes.copy()
+    tokens = hashes.copy()
     if not len(tokens):
-        return tokens, tokens
+        return tokens, np.zeros(0, dtype=bool), np.zeros(0, dtype=bool)
     before = np.maximum(words.starts - 1, 0)
     for _ in range(2):
         before = np.where((words.data[before] == 32) & (before > 0), before - 1, before)
@@ -68,14 +77,21 @@ def template(words: Words, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     opening[words.bounds[:-1][words.bounds[:-1] < words.bounds[1:]]] = True
     unit = units[np.minimum(np.searchsorted(units, tokens), len(units) - 1)] == tokens
     number = _DIGIT[words.data[words.starts]]
-    name = _capital(words) & ~opening & ~number
-    tokens[unit], tokens[name], tokens[number] = UNIT, NAME, NUMBER
-    return tokens, np.where(unit | name | number, words.hashes, np.uint64(0))
+    tokens[unit], tokens[number] = UNIT, NUMBER
+    return tokens, unit | number, _capital(words) & ~opening & ~number & ~unit
+
+
+def _in_window(flags: np.ndarray) -> np.ndarray:
+    """How many of the WINDOW words from each position on are flagged."""
+    total = np.concatenate([[0], np.cumsum(flags)])
+    return total[WINDOW:] - total[:-WINDOW]
 
 
 def template_windows(texts: DataFrame, key: str, flags=None) -> DataFrame:
     """key, position, window hash and the values in the window, for each template window of the texts.
 
+    A window with names comes in two forms, with the names as placeholders and as words; `renamed` and
+    `spelled` tell to which form a window belongs, and one without names belongs to both.
     Windows with fewer than MIN_PLAIN_WORDS words outside placeholders say too little and are left out.
     `flags`, a broadcast table of marked slots, keeps only windows that may occur elsewhere.
     """
@@ -84,34 +100,39 @@ def template_windows(texts: DataFrame, key: str, flags=None) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, words in words_in_pieces(batch.column("text"), split_marks=True):
-                tokens, values = template(words, units)
-                found = windows(tokens, WINDOW)
-                plain = np.concatenate([[0], np.cumsum(values == 0)])
+                hashes = _folded_hashes(batch.column("text").slice(first, len(words.bounds) - 1))
+                spelled, value, name = template(words, hashes, units)
+                if len(spelled) < WINDOW:
+                    continue
                 owner = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-                keep = np.zeros(0, dtype=bool)
-                if len(found):
-                    keep = (owner[:len(found)] == owner[WINDOW - 1:]) & (plain[WINDOW:] - plain[:-WINDOW] >= MIN_PLAIN_WORDS)
+                whole = owner[:1 - WINDOW] == owner[WINDOW - 1:]
+                named = _in_window(name) > 0
+                for tokens, held, own in ((np.where(name, NAME, spelled), value | name, whole), (spelled, value, whole & named)):
+                    found = windows(tokens, WINDOW)
+                    keep = own & (WINDOW - _in_window(held) >= MIN_PLAIN_WORDS)
                     if flags is not None:
                         keep &= marked(flags.value, found)
-                at = np.flatnonzero(keep)
-                inside = values[at[:, None] + np.arange(WINDOW)].view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(key).take(pa.array(first + owner[at])), pa.array(at - words.bounds[owner[at]]),
-                     pa.array(found[at].view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(np.arange(0, WINDOW * len(at) + 1, WINDOW), pa.int32()),
-                                              pa.array(inside.reshape(-1)))],
-                    names=[key, "position", "window", "vals"])
+                    at = np.flatnonzero(keep)
+                    inside = np.where(held, hashes, np.uint64(0))[at[:, None] + np.arange(WINDOW)].view(np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(key).take(pa.array(first + owner[at])), pa.array(at - words.bounds[owner[at]]),
+                         pa.array(found[at].view(np.int64)),
+                         pa.ListArray.from_arrays(pa.array(np.arange(0, WINDOW * len(at) + 1, WINDOW), pa.int32()),
+                                                  pa.array(inside.reshape(-1))),
+                         pa.array(np.full(len(at), own is whole)), pa.array(~named[at] | (own is not whole))],
+                        names=[key, "position", "window", "vals", "renamed", "spelled"])
 
     return (texts.select(F.col(key).cast("long").alias(key), F.col("text").cast("string").alias("text"))
             .filter(F.col(key).isNotNull())
-            .mapInArrow(find, f"{key} long, position long, window long, vals array<long>"))
+            .mapInArrow(find, f"{key} long, position long, window long, vals array<long>, renamed boolean, spelled boolean"))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE,
                       min_windows: int = MIN_WINDOWS) -> DataFrame:
     """The documents (doc_id, text) that hold items of `benchmark` (item_id, text), one row per pair.
 
-    A pair needs `min_windows` matching windows, or `min_share` of the item's where these are fewer.
+    A pair needs `min_windows` matching windows of one form, with names as placeholders or as words, or
+    `min_share` of the item's in that form where these are fewer.
     Returns doc_id, item_id, n_windows (matching), share (of the item's windows) and changed (whether
     any value differs from the item's). Null texts and rows without an id match nothing, and so do
     items of fewer than WINDOW words, which are short enough to occur by chance. Rows that repeat an
@@ -121,29 +142,35 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_share: float =
     wanted = template_windows(benchmark, "item_id").distinct().checkpoint()
     bits = min(27, max(16, (64 * wanted.count()).bit_length()))
     flags = docs.sparkSession.sparkContext.broadcast(mark_slots(wanted.select("window"), bits))
-    found = template_windows(docs, "doc_id", flags)
+    found = template_windows(docs, "doc_id", flags).drop("renamed", "spelled")
     # A much copied passage gives its windows many rows, which are spread over several keys.
-    spread = (wanted.select("item_id", F.col("position").alias("item_position"), "window", F.col("vals").alias("item_vals"))
+    spread = (wanted.select("item_id", F.col("position").alias("item_position"), "window", F.col("vals").alias("item_vals"),
+                            "renamed", "spelled")
               .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
     hits = (found.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
             .join(spread, ["window", "salt"])
             .withColumn("shift", F.col("position") - F.col("item_position")))
     pair = ["doc_id", "item_id", "shift"]
-    exchanged = (hits.select(*pair, "item_position", F.explode(F.arrays_zip("item_vals", "vals")).alias("v"))
+    exchanged = (hits.select(*pair, F.struct("item_position", "renamed", "spelled").alias("place"), F.explode(F.arrays_zip("item_vals", "vals")).alias("v"))
                  .groupBy(*pair, F.col("v.item_vals").alias("value"))
                  .agg(F.min("v.vals").alias("low"), F.max("v.vals").alias("high"),
-                      F.collect_set("item_position").alias("positions"))
+                      F.collect_set("place").alias("places"))
                  .groupBy(*pair).agg(F.bool_and(F.col("low") == F.col("high")).alias("consistent"),
                                      F.bool_or((F.col("low") != F.col("value")) | (F.col("high") != F.col("value"))).alias("changed"),
-                                     F.flatten(F.collect_list("positions")).alias("positions"))
+                                     F.flatten(F.collect_list("places")).alias("places"))
                  .filter("consistent"))
-    sizes = wanted.groupBy("item_id").agg(F.countDistinct("position").alias("windows"))
-    return (exchanged.groupBy("doc_id", "item_id")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("positions")))).cast("long").alias("n_windows"),
-                 F.bool_or("changed").alias("changed"))
-            .join(sizes, "item_id")
-            .filter(F.col("n_windows") >= F.least(F.lit(min_windows), F.ceil(F.col("windows") * min_share)))
-            .select("doc_id", "item_id", "n_windows", (F.col("n_windows") / F.col("windows")).alias("share"), "changed"))
+    forms = {"n_windows": F.lit(True), "n_renamed": F.col("place.renamed"), "n_spelled": F.col("place.spelled")}
+    sizes = (wanted.withColumn("place", F.struct("position", "renamed", "spelled")).groupBy("item_id")
+             .agg(*[F.countDistinct(F.when(form, F.col("position"))).alias(f"all_{n}") for n, form in forms.items()]))
+    enough = F.lit(False)
+    for n in ("n_renamed", "n_spelled"):
+        enough |= (F.col(n) > 0) & (F.col(n) >= F.least(F.lit(min_windows), F.ceil(F.col(f"all_{n}") * min_share)))
+    return (exchanged.select("doc_id", "item_id", "changed", F.explode("places").alias("place"))
+            .groupBy("doc_id", "item_id")
+            .agg(*[F.size(F.collect_set(F.when(form, F.col("place.item_position")))).cast("long").alias(n)
+                   for n, form in forms.items()], F.bool_or("changed").alias("changed"))
+            .join(sizes, "item_id").filter(enough)
+            .select("doc_id", "item_id", "n_windows", (F.col("n_windows") / F.col("all_n_windows")).alias("share"), "changed"))
 
 
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:

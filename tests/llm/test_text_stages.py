@@ -141,3 +141,14 @@ def test_changed_questions_are_found_when_values_change_consistently(spark):
     found = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"),
                               spark.createDataFrame([(9, item), (8, "short one"), (7, None)], "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id): r.changed for r in found} == {(1, 9): False, (2, 9): True}
+
+
+def test_questions_are_found_in_any_case(spark):
+    # Made-up sentences with many names.
+    item = "In Köln the größte Bank lent Anna Weiß and Otto Groß 40 euros, which Anna and Otto gave to Ćiro Ñandu from León."
+    docs = [(1, item), (2, item.upper()), (3, item.lower()), (4, item.title()), (5, item.upper().replace("40", "75")),
+            (6, "SOME OTHER WORDS IN CAPITALS THAT ONLY SHARE THE BANK LENT ANNA WITH THE QUESTION.")]
+    found = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"),
+                              spark.createDataFrame([(9, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: r.changed for r in found} == {1: False, 2: False, 3: False, 4: False, 5: True}
+    assert {r.share for r in found} == {1.0}
