@@ -38,11 +38,21 @@ SYLLABLES = {
 }
 
 _TITLE = "|".join(title for titles in TITLES.values() for title in titles)
+#: Forms of telephone numbers. Stricter ones come first, so that a number that follows in the text is not taken in.
+PHONES = (
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\d]|[.-]\d)",
+    r"\+\d{8,15}(?![\d]|[.-]\d)",
+    r"(?:\+\d{1,3}[ .-]?(?:\(0\) ?)?|0)\d(?:[ .-]\d\d){4}(?![\d]|[.-]\d)",
+    r"\+\d{1,3}[ .-]\(?\d{1,5}\)?[ .-]\d{6,10}(?![\d]|[.-]\d)",
+    r"\+\d(?:(?:[ ./-]|[ .-]?\(|\)[ .-]?)?\d){7,14}",
+    r"\(?0\d{1,4}\)?[ /-]\d{5,9}(?!\w)",
+    r"(?:0\d{8,11}|1?[2-9]\d{9})(?!\w)",
+)
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d]|-\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\d]|[.-]\d)",
+    "phone": rf"(?<![\w+]|\d[.,-])(?:{'|'.join(PHONES)})(?![\d]|[.-]\d)",
     "name": rf"(?<![\w-])(?:{_TITLE})\.? \p{{Lu}}[\p{{L}}'’-]*(?: \p{{Lu}}[\p{{L}}'’-]*)?",
 }
 ANY = "|".join(PATTERNS.values())
