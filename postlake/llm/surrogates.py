@@ -1,7 +1,8 @@
 """Replaces personal data in texts by keyed surrogates of the same kind, with SQL functions only.
 
 Found are e-mail addresses, telephone numbers, payment card numbers, IPv4 addresses and names after
-a title. The same person or number gets the same surrogate everywhere, however it is written, and two
+a title, with all other mentions of these names in the same text. A surname alone stands for the
+person whose full name ends in it. The same person or number gets the same surrogate everywhere, however it is written, and two
 different ones never share a surrogate: candidates that collide with each other or with a value that
 occurs in the texts are drawn again. A surrogate keeps what readers and parsers rely on: the
 punctuation of numbers, a valid check digit of cards, and the gender, script and case of names.
@@ -48,12 +49,14 @@ PHONES = (
     r"\(?0\d{1,4}\)?[ /-]\d{5,9}(?!\w)",
     r"(?:0\d{8,11}|1?[2-9]\d{9})(?!\w)",
 )
+#: A capitalised name, without the ending of a genitive.
+_NAME = r"\p{Lu}\p{L}*(?:['’-](?![sS](?!\p{L}))\p{L}+)*"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d]|-\d)",
     "phone": rf"(?<![\w+]|\d[.,-])(?:{'|'.join(PHONES)})(?![\d]|[.-]\d)",
-    "name": rf"(?<![\w-])(?:{_TITLE})\.? \p{{Lu}}[\p{{L}}'’-]*(?: \p{{Lu}}[\p{{L}}'’-]*)?",
+    "name": rf"(?<![\w-])(?:{_TITLE})\.? {_NAME}(?: {_NAME})?",
 }
 ANY = "|".join(PATTERNS.values())
 
@@ -65,11 +68,47 @@ def _kind(value: Column) -> Column:
 
 
 def _entity(value: Column, kind: Column) -> Column:
-    """What identifies the person or number behind a value, whatever its punctuation, case or title."""
-    return (F.when(kind.isin("card", "phone"), F.regexp_replace(value, r"\D", ""))
-            .when(kind == "name", F.concat(_group(value), F.lit(":"),
-                                           F.lower(F.regexp_replace(value, rf"^(?:{_TITLE})\.? ", ""))))
-            .otherwise(F.lower(value)))
+    """What identifies the number or address behind a value, whatever its punctuation or case."""
+    return F.when(kind.isin("card", "phone"), F.regexp_replace(value, r"\D", "")).otherwise(F.lower(value))
+
+
+def _untitled(value: Column) -> Column:
+    return F.regexp_replace(value, rf"^(?:{_TITLE})\.? ", "")
+
+
+def _name(value: Column) -> Column:
+    """A name without title, equal for all ways to write it in capitals or small letters."""
+    return F.regexp_replace(F.lower(_untitled(value)), "ß", "ss")
+
+
+def _pattern(text: Column) -> Column:
+    """The pattern of all personal data in a text: ANY, and the names that follow a title somewhere in it."""
+    names = F.transform(F.regexp_extract_all(text, F.lit(PATTERNS["name"]), F.lit(0)), _untitled)
+    surnames = F.transform(names, lambda name: F.regexp_replace(name, "^.* ", ""))
+    # Full names come first, so that they are not found in parts. A single letter is no name by itself.
+    forms = F.array_distinct(F.concat(*[F.transform(part, form) for part in (F.filter(names, lambda name: name.contains(" ")), surnames)
+                                        for form in (lambda name: name, F.upper, F.initcap)]))
+    forms = F.filter(forms, lambda name: F.length(name) > 1)
+    own = F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}_-])(?:"), F.array_join(forms, "|"), F.lit(r")(?![\p{L}\p{N}_])"))
+    return F.when(F.size(forms) > 0, own).otherwise(F.lit(ANY))
+
+
+def _people(values: Column) -> Column:
+    """The titled names among the values of a text, each with its place, group and name."""
+    found = F.transform(values, lambda value, place: F.struct(place.alias("place"), _group(value).alias("group"),
+                                                              _name(value).alias("name")))
+    return F.filter(found, lambda person: person["group"].isNotNull())
+
+
+def _person(group: Column, name: Column, place: Column, people: Column) -> Column:
+    """The person whom a name means: of those it fits, one with a full name, and the last before it or else the first."""
+    fits = F.filter(people, lambda p: (group.isNull() | (p["group"] == group))
+                    & ((p["name"] == name) | (~name.contains(" ") & p["name"].endswith(F.concat(F.lit(" "), name)))))
+    best = F.array_max(F.transform(fits, lambda p: F.struct(
+        p["name"].contains(" ").alias("full"), (p["place"] <= place).alias("before"),
+        F.when(p["place"] <= place, p["place"]).otherwise(-p["place"]).alias("near"),
+        F.concat(p["group"], F.lit(":"), p["name"]).alias("entity"))))
+    return F.coalesce(best["entity"], F.concat(F.coalesce(group, F.get(people, F.lit(0))["group"]), F.lit(":"), name))
 
 
 def _group(value: Column) -> Column:
@@ -139,7 +178,7 @@ def _written(value: Column, kind: Column, surrogate: Column) -> Column:
     number = F.array_join(F.zip_with(gaps, F.concat(digits, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
     title = F.regexp_extract(value, rf"^((?:{_TITLE})\.? )", 1)
     person = F.regexp_replace(surrogate, "^[^:]*:", "")
-    named = F.regexp_replace(value, rf"^(?:{_TITLE})\.? ", "")
+    named = _untitled(value)
     person = F.when(named.contains(" "), person).otherwise(F.regexp_extract(person, " (.*)$", 1))
     shouted = (named == F.upper(named)) & (F.length(named) > 1)
     return (F.when(kind.isin("card", "phone"), number)
@@ -156,10 +195,16 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     work_root(docs.sparkSession)
     signs = F.col("text").rlike(r"@|\d\D?\d|(?:%s)" % _TITLE) & F.col("text").rlike(ANY)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    private = rows.filter(signs).withColumn("digest", F.xxhash64("text"))
-    found = (private.select("doc_id", "digest", F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("number", "value"))
-             .withColumn("kind", _kind(F.col("value"))).withColumn("entity", _entity(F.col("value"), F.col("kind")))
-             .dropDuplicates(["doc_id", "digest", "number"]).checkpoint())
+    private = (rows.filter(signs).withColumn("digest", F.xxhash64("text"))
+               .withColumn("pattern", F.when(F.col("text").rlike(PATTERNS["name"]), _pattern(F.col("text"))).otherwise(F.lit(ANY))))
+    found = (private.withColumn("values", F.regexp_extract_all("text", F.col("pattern"), F.lit(0)))
+             .withColumn("people", F.when(F.col("text").rlike(PATTERNS["name"]), _people(F.col("values"))))
+             .select("doc_id", "digest", "people", F.posexplode("values").alias("number", "value"))
+             .withColumn("kind", _kind(F.col("value")))
+             .withColumn("entity", F.when(F.col("kind") == "name", _person(_group(F.col("value")), _name(F.col("value")), F.col("number"),
+                                                                           F.col("people")))
+                         .otherwise(_entity(F.col("value"), F.col("kind"))))
+             .drop("people").dropDuplicates(["doc_id", "digest", "number"]).checkpoint())
     surrogates = assign_surrogates(found.select("kind", "entity").distinct(), key)
     # One value can occur in very many documents, so its rows are spread over several keys.
     spread = surrogates.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
@@ -172,7 +217,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     replaced = (private.dropDuplicates(["doc_id", "digest"])
                 .join(written.withColumnRenamed("doc_id", "id").withColumnRenamed("digest", "own"),
                       F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("own")))
-                .select("doc_id", F.array_join(F.zip_with(F.split("text", ANY, -1), values, lambda a, b: F.concat(a, b)), "").alias("text"),
+                .select("doc_id", F.array_join(F.zip_with(F.split("text", F.col("pattern"), -1), values, lambda a, b: F.concat(a, b)), "").alias("text"),
                         F.size("values").cast("long").alias("n_replaced")))
     return rows.filter(~F.coalesce(signs, F.lit(False))).withColumn("n_replaced", F.lit(0).cast("long")).unionByName(replaced)
 
