@@ -1,10 +1,12 @@
-"""Command line for the jobs: batch, stream, archive, ingest and backfill.
+"""Command line for the jobs: batch, stream, archive, ingest, live, backfill and compact.
 
     python -m postlake batch   LAKE SNAPSHOT REJECTS [--lake-format objects|json]
     python -m postlake stream  SOURCE SINK LEDGER REJECTS CHECKPOINT [--topic T --servers S]
     python -m postlake archive SOURCE LAKE CHECKPOINT [--topic T --servers S]
     python -m postlake ingest  SUBMISSIONS MESSAGES REJECTS
+    python -m postlake live    SUBMISSIONS MESSAGES REJECTS SINK LEDGER CHECKPOINT [--drain]
     python -m postlake backfill LAKE SINK LEDGER REJECTS RUN
+    python -m postlake compact TABLE [TABLE ...]
 
 With --database URL, the tables SNAPSHOT, SINK and LEDGER are tables of that JDBC database;
 --database-options names a JSON file with its user, password and driver.
@@ -70,12 +72,20 @@ def main(argv: list[str] | None = None) -> None:
     ingest.add_argument("messages")
     ingest.add_argument("rejects")
 
+    live = jobs.add_parser("live", help="check, publish and load submissions as they arrive")
+    for arg in ("submissions", "messages", "rejects", "sink", "ledger", "checkpoint"):
+        live.add_argument(arg)
+    live.add_argument("--drain", action="store_true", help="process what is available, then stop")
+
+    compact = jobs.add_parser("compact", help="merge the small files of Parquet tables while no load runs")
+    compact.add_argument("tables", nargs="+")
+
     backfill = jobs.add_parser("backfill", help="load lake records that the post table lacks")
     for arg in ("lake", "sink", "ledger", "rejects"):
         backfill.add_argument(arg)
     backfill.add_argument("run", help="name of this backfill; a repeated run adds only what is missing")
 
-    for p in (batch, jobs.choices["stream"], backfill):
+    for p in (batch, jobs.choices["stream"], live, backfill):
         p.add_argument("--database", help="JDBC URL of the database that holds the tables")
         p.add_argument("--database-options", help="JSON file with connection properties")
 
@@ -90,6 +100,19 @@ def main(argv: list[str] | None = None) -> None:
         from postlake.plans.ingest import run_ingest
 
         run_ingest(spark.read.parquet(args.submissions), args.messages, args.rejects)
+    elif args.job == "live":
+        from postlake.streaming.ingest import start_live_ingest, submission_stream
+
+        start_live_ingest(submission_stream(spark, args.submissions), args.messages, args.rejects, _table(args, args.sink),
+                          _table(args, args.ledger), args.checkpoint, args.drain)
+        if not args.drain:
+            # All three are needed: when one fails, the job ends with its error.
+            spark.streams.awaitAnyTermination()
+    elif args.job == "compact":
+        from postlake.sources.parts import merge_files
+
+        for table in args.tables:
+            merge_files(spark, table)
     elif args.job == "backfill":
         from postlake.plans.loads import backfill as run_backfill
 

@@ -20,6 +20,7 @@ from postlake.plans.cleaning import clean_stream
 from postlake.plans.messages import stream_clean_rows
 from postlake.sources import lake_lines, overwrite_table
 from postlake.sources.lake import parse_lake_lines
+from postlake.sources.parts import merge_files, replace_rows
 from postlake.sources.tables import Jdbc
 from postlake.streaming.ledger import batch_number, current_batch_number
 from postlake.streaming.load import insert_new, read_sink
@@ -94,11 +95,13 @@ def backfill_sink_from_lake(spark: SparkSession, root: str) -> DataFrame:
 def merge_latest(table: DataFrame, candidates: DataFrame, batch_id: int) -> DataFrame:
     """A keyed copy of `table` in which every candidate key holds its latest candidate version.
 
-    Standing rows: per non-NULL key the row of the highest batch_id. Candidates: per
-    non-NULL key the latest by (timestamp, partition, offset), stamped with `batch_id`.
-    Keys without a candidate keep their standing row.
+    Standing rows: per non-NULL key the row of the highest batch_id, and of several with that
+    number the smallest, compared column by column with NULL first. Candidates: per non-NULL key
+    the latest by (timestamp, partition, offset), stamped with `batch_id`. Keys without a
+    candidate keep their standing row.
     """
-    standing = last_by_key(table.filter(F.col("unique_id").isNotNull()), ["unique_id"], ["batch_id"])
+    keyed = table.filter(F.col("unique_id").isNotNull()).withColumn("age", -F.col("batch_id"))
+    standing = first_by_key(keyed, ["unique_id"], ["age", *SINK_COLUMNS])
     latest = last_by_key(candidates.filter(F.col("unique_id").isNotNull()), ["unique_id"], ARRIVAL_ORDER)
     updates = latest.select(*POST_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
     kept = exclude_known(standing.select(*SINK_COLUMNS), updates, ["unique_id"])
@@ -143,18 +146,21 @@ def repaired(table: DataFrame, objects: DataFrame, last_faulty_batch: int) -> Da
 
 
 def repair_table(spark: SparkSession, objects: DataFrame, sink: str | Jdbc, rejects: str,
-                 last_faulty_batch: int = 240) -> str:
-    """Repair the table at `sink` in place; rows without a key go to `rejects`. Returns the folder of the repaired rows.
+                 last_faulty_batch: int = 240) -> None:
+    """Repair the table at `sink` in place; rows without a key go to `rejects`.
 
-    The repaired rows are complete in that folder before the table is replaced, so a run stopped
-    while it replaces the table loses nothing: write the folder to the table again.
+    A Parquet table is switched to the repaired rows in one step when they are complete. A database
+    table is overwritten from a folder that holds them all.
     """
-    staged = catalog.run_folder(spark, "repaired_table")
     table = read_sink(spark, sink)
     table.filter("unique_id is null").write.mode("append").parquet(rejects)
-    overwrite_table(repaired(table, objects, last_faulty_batch), staged)
-    overwrite_table(spark.read.parquet(staged), sink)
-    return staged
+    rows = repaired(table, objects, last_faulty_batch)
+    if isinstance(sink, Jdbc):
+        staged = catalog.run_folder(spark, "repaired_table")
+        rows.write.parquet(staged)
+        overwrite_table(spark.read.parquet(staged), sink)
+    else:
+        replace_rows(rows, sink)
 
 
 def repair_incremental_table(spark: SparkSession, root: str) -> DataFrame:
@@ -165,6 +171,20 @@ def repair_incremental_table(spark: SparkSession, root: str) -> DataFrame:
     return read_sink(spark, f"{out}/sink")
 
 
+def compact_table_files(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the files of a copy of the incremental table and of its ledger, and read the table back.
+
+    Both copies start with a file per batch number, as the streaming load leaves them.
+    """
+    out = catalog.run_folder(spark, "compact_table_files")
+    for name in ("post_sink", "load_ledger"):
+        rows = catalog.read(spark, root, name)
+        last = current_batch_number(rows).first()["batch_id"]
+        rows.repartitionById(last + 1, F.col("batch_id").cast("int")).write.parquet(f"{out}/{name}")
+        merge_files(spark, f"{out}/{name}")
+    return read_sink(spark, f"{out}/post_sink")
+
+
 # ---- reference SQL (DuckDB) stating what the queries above return --------------------------
 
 LATEST_BATCH_NUMBER_SQL = """

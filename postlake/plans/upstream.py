@@ -30,18 +30,17 @@ def _source(spark: SparkSession, root: str) -> DataFrame:
     return catalog.read(spark, root, "post_source")
 
 
-def snapshot_source_table(spark: SparkSession, root: str, num_ranges: int = 8) -> DataFrame:
-    """Copy the whole upstream table, split into ranges of `index`, into a replaced table.
+def snapshot_source_table(spark: SparkSession, root: str, num_ranges: int | None = None) -> DataFrame:
+    """Copy the whole upstream table into a replaced table, reading it in ranges of `index`.
 
-    The copy is range-partitioned and sorted by `index`, so each output file covers one
-    index range and later lookups by index prune files. Range boundaries come from a
-    sample of the keys, so every row lands in exactly one range whatever their number.
+    The ranges hold about equally many rows and cover every value, so each row is read once
+    whatever their number; by default there are as many as tasks can run at once.
     """
-    src = read_table(spark, catalog.table_path(root, "post_source"))
-    ranged = src.repartitionByRange(num_ranges, "index").sortWithinPartitions("index")
+    rows = read_table(spark, catalog.table_path(root, "post_source"), partition_column="index",
+                      num_partitions=num_ranges or spark.sparkContext.defaultParallelism)
     out = catalog.run_folder(spark, "snapshot_source_table")
-    overwrite_table(ranged, f"{out}/post_source")
-    return spark.read.parquet(f"{out}/post_source")
+    overwrite_table(rows, f"{out}/post_source")
+    return read_table(spark, f"{out}/post_source")
 
 
 def source_row_at_position(spark: SparkSession, root: str, offset: int = 37, limit: int = 5) -> DataFrame:

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from postlake.operators.barrier import computed_once
 from postlake.domain import CORRUPT, LAKE_COLUMNS, LAKE_SCHEMA
-from postlake.sources.json_options import STRICT_JSON, is_one_object
+from postlake.sources.json_options import STRICT_JSON, field_value, has_bad_integer, is_one_object, parsed_object
 
 LAKE_READ_SCHEMA = StructType(LAKE_SCHEMA.fields + [StructField(CORRUPT, StringType(), True)])
 
@@ -39,14 +39,15 @@ def parse_lake_lines(lines: DataFrame, line: str = "line", schema: StructType =
     `_corrupt_record` holds the line text. The line is parsed once, in its own projection.
     """
     cols = lines.columns
-    fields = [f.name for f in schema.fields if f.name != CORRUPT]
+    fields = [f for f in schema.fields if f.name != CORRUPT]
     text = F.col(line)
-    parsed = lines.select(*cols, F.from_json(text, schema, STRICT_JSON).alias("_p"))
+    parsed = lines.select(*cols, parsed_object(text, schema).alias("_p"))
     p = F.col("_p")
-    flagged = parsed.select(*cols, "_p", (p.isNull() | p[CORRUPT].isNotNull() | ~is_one_object(text)).alias("_bad"))
+    bad = p.isNull() | p[CORRUPT].isNotNull() | has_bad_integer(p, schema) | ~is_one_object(text)
+    flagged = parsed.select(*cols, "_p", bad.alias("_bad"))
     ok = ~F.col("_bad")
     cols = cols if keep_line else [c for c in cols if c != line]
-    return computed_once(flagged.select(*cols, *[F.when(ok, p[name]).alias(name) for name in fields],
+    return computed_once(flagged.select(*cols, *[F.when(ok, field_value(p, f, text)).alias(f.name) for f in fields],
                           F.when(F.col("_bad"), text).alias(CORRUPT)))
 
 
@@ -83,26 +84,19 @@ def split_corrupt(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return df.filter(F.col(CORRUPT).isNull()), df.filter(F.col(CORRUPT).isNotNull())
 
 
-def _not_int32(v) -> "F.Column":
-    kind = F.schema_of_variant(v)
-    whole = kind.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\([0-9]+,0\))$")
-    value = F.try_variant_get(v, "$", "decimal(38,0)")
-    fits = whole & value.between(-(2 ** 31), 2 ** 31 - 1)
-    return kind.isNotNull() & (kind != "VOID") & ~F.coalesce(fits, F.lit(False))
-
-
 def corrupt_lines(records: DataFrame, key: str = "object_key") -> DataFrame:
     """The corrupt lines among parsed records: key, payload (the line as stored) and reason codes.
 
     A reason is malformed_json, or names the integer field that is unusable.
     """
     text, loose = F.col("payload"), F.col("_loose")
+    integers = [StructType([StructField(name, IntegerType())]) for name in ("index", "downloaded")]
     schema = f"index VARIANT, downloaded VARIANT, {CORRUPT} STRING"
     lines = records.filter(F.col(CORRUPT).isNotNull()).select(key, F.col(CORRUPT).alias("payload"))
     lines = lines.select("*", F.from_json(text, schema, STRICT_JSON).alias("_loose"))
     malformed = loose.isNull() | loose[CORRUPT].isNotNull() | ~is_one_object(text)
-    typed = F.array_compact(F.array(F.when(_not_int32(loose["index"]), F.lit("index_not_int32")),
-                                    F.when(_not_int32(loose["downloaded"]), F.lit("downloaded_not_int32"))))
+    typed = F.array_compact(F.array(*[F.when(has_bad_integer(loose, field), F.lit(f"{field.names[0]}_not_int32"))
+                                      for field in integers]))
     return lines.select(key, "payload", F.when(malformed, F.array(F.lit("malformed_json")))
                         .when(F.size(typed) > 0, typed)
                         .otherwise(F.array(F.lit("unreadable"))).alias("errors"))

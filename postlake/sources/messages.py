@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from postlake.operators.barrier import computed_once
-from postlake.domain import CORRUPT, ENVELOPE_SCHEMA, PAYLOAD_COLUMNS, PAYLOAD_SCHEMA
+from postlake.domain import CORRUPT, ENVELOPE_SCHEMA, PAYLOAD_SCHEMA
 from postlake.functions.text import decode_payload
-from postlake.sources.json_options import STRICT_JSON, is_one_object
+from postlake.sources.json_options import STRICT_JSON, field_value, has_bad_integer, is_one_object, parsed_object
 
 PAYLOAD_READ_SCHEMA = StructType(PAYLOAD_SCHEMA.fields + [StructField(CORRUPT, StringType(), True)])
 
@@ -79,14 +79,14 @@ def with_payload(df: DataFrame, value: str = "value", keep_value: bool = True) -
     """
     cols = df.columns
     text = F.col(value).cast("string")
-    parsed = df.select(*cols, text.alias("_text"), F.from_json(text, PAYLOAD_READ_SCHEMA, STRICT_JSON).alias("_p"))
+    parsed = df.select(*cols, text.alias("_text"), parsed_object(text, PAYLOAD_READ_SCHEMA).alias("_p"))
     p = F.col("_p")
     bad = (F.col(value).isNull() | ~F.is_valid_utf8(F.col("_text")) | p.isNull() | p[CORRUPT].isNotNull()
-           | ~is_one_object(F.col("_text")))
+           | has_bad_integer(p, PAYLOAD_READ_SCHEMA) | ~is_one_object(F.col("_text")))
     flagged = parsed.select(*cols, "_text", "_p", bad.alias("_bad"))
     ok = ~F.col("_bad")
     cols = cols if keep_value else [c for c in cols if c != value]
-    return computed_once(flagged.select(*cols, *[F.when(ok, p[name]).alias(name) for name in PAYLOAD_COLUMNS],
+    return computed_once(flagged.select(*cols, *[F.when(ok, field_value(p, f, F.col("_text"))).alias(f.name) for f in PAYLOAD_SCHEMA.fields],
                           F.when(F.col("_bad"), F.coalesce(F.make_valid_utf8("_text"), F.lit(""))).alias(CORRUPT)))
 
 

@@ -19,6 +19,7 @@ from postlake.plans.cleaning import STREAM_CLEAN_COLUMNS, clean_stream
 from postlake.sources import decode_envelopes, message_stream, overwrite_table, parse_messages, stream_glob
 from postlake.streaming.aggregates import category_counts, current_result, hourly_counts, start_updates
 from postlake.streaming.archive import read_archive, start_archive
+from postlake.streaming.ingest import start_live_ingest, submission_stream
 from postlake.streaming.ledger import current_batch_number, read_ledger
 from postlake.streaming.load import read_sink, start_load
 
@@ -93,6 +94,16 @@ def stream_insert_new_posts(spark: SparkSession, root: str) -> DataFrame:
     return read_sink(spark, f"{out}/sink").filter(F.col("batch_id") > prior)
 
 
+def live_ingest_to_table(spark: SparkSession, root: str) -> DataFrame:
+    """Check and publish all submissions as a stream, load the messages, and return the rows added to the post table."""
+    out = catalog.run_folder(spark, "live_ingest_to_table")
+    prior = _prepare_tables(spark, root, out)
+    arrived = submission_stream(spark, stream_glob(catalog.table_path(root, "post_submissions")))
+    start_live_ingest(arrived, f"{out}/messages", f"{out}/rejects", f"{out}/sink", f"{out}/ledger", f"{out}/checkpoint",
+                      drain=True)
+    return read_sink(spark, f"{out}/sink").filter(F.col("batch_id") > prior)
+
+
 def hourly_message_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streaming count of messages per hour of producer time, hours kept open 48 hours."""
     out = catalog.run_folder(spark, "hourly_message_counts_stream")

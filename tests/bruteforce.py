@@ -12,6 +12,15 @@ INT32 = (-(2 ** 31), 2 ** 31 - 1)
 LINE_BREAK = re.compile(r"\r\n|\r|\n")
 
 
+class Sent(float):
+    """A number with a fraction or exponent, which remembers its text."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
 def _reject_constant(name):
     raise ValueError(name)
 
@@ -21,7 +30,7 @@ def json_object(text: str | None):
     if text is None:
         return None
     try:
-        value = json.loads(text, parse_constant=_reject_constant)
+        value = json.loads(text, parse_constant=_reject_constant, parse_float=Sent)
     except (ValueError, RecursionError):
         return None
     return value if isinstance(value, dict) else None
@@ -31,6 +40,8 @@ def json_text(value):
     """A JSON value as a text field reads it: strings as they are, other values as JSON text."""
     if value is None or isinstance(value, str):
         return value
+    if isinstance(value, Sent):
+        return value.text
     return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 

@@ -6,9 +6,12 @@ import datetime as dt
 import json
 import tempfile
 
+from pyspark.sql import functions as F
+
 from postlake.operators.contract import validate
 from postlake.plans.batch import run_batch
-from postlake.sources import message_stream
+from postlake.domain import ENVELOPE_SCHEMA
+from postlake.sources import lake_rejects, message_stream, parse_messages
 from postlake.streaming.load import read_sink, start_load
 from tests.streams import add_file, envelopes
 
@@ -80,3 +83,16 @@ def test_stream_one_batch(spark):
     assert sink["u4"].description == "No description available Story format"
     assert sink["u7"].poster_name == "ana" and sink["u1"].category == ["art"]
     assert spark.read.parquet(f"{root}/rejects").count() == 3
+
+
+def test_repeated_fields_and_numbers_as_text(spark):
+    # Made-up records: a field given twice takes its last value, and numbers in text fields stay as sent.
+    payloads = ['{"unique_id":"a","index":"x","index":5}', '{"unique_id":"a","index":5,"index":"x"}',
+                '{"unique_id":"a","follower_count":1.50,"title":"1.5"}', '{"unique_id":"a","follower_count" : 1E3 , "index":null}',
+                '{"unique_id":"a","title":"say \\"title\\": 2.50","index":7.0}', '{"unique_id":true,"title":-0.10,"title":2.0}']
+    found = [tuple(r) for r in parse_messages(spark.createDataFrame(envelopes(payloads, 0), ENVELOPE_SCHEMA)).orderBy("offset")
+             .select("unique_id", "index", "title", "follower_count", F.col("_corrupt_record").isNotNull()).collect()]
+    assert found == [("a", 5, None, None, False), (None, None, None, None, True), ("a", None, "1.5", "1.50", False),
+                     ("a", None, None, "1E3", False), (None, None, None, None, True), ("true", None, "2.0", None, False)]
+    objects = spark.createDataFrame([(str(k), p) for k, p in enumerate(payloads)], "object_key string, body string")
+    assert {r.object_key: r.errors for r in lake_rejects(objects).collect()} == {"1": ["index_not_int32"], "4": ["index_not_int32"]}
