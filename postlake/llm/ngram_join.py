@@ -7,15 +7,17 @@ one), so each class is filed under these. That leaves few candidates:
 1. Each class is compared with the class that it shares most of its filed shingles with, which
    joins most near copies into groups without comparing all members of a group.
 2. Classes that still share a filed shingle, but not a group, go through signature trees,
-   which drop all pairs whose greatest possible overlap is too small.
+   which drop all pairs whose greatest possible overlap is too small. Classes left with a
+   possible partner meet again with their full sets, and each task returns only the links that
+   join two groups it has not joined yet: fewer than it has classes, however many are alike.
 
-Every candidate is checked on the full shingle sets, so links are exact, and no link between
-two groups is missed. Shingles are told apart by 64-bit hashes.
+Every link is checked on the full shingle sets, and no link between two groups is missed.
+Shingles are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,7 @@ FREQUENCY_BITS = 20
 BUCKET_ROWS = 4_096
 TREE_ROWS = 50_000
 COPY_SALTS = 16
+PIVOT_ROWS = 128
 
 
 def _set_hash(shingles: np.ndarray) -> int:
@@ -89,13 +92,46 @@ def filed_shingles(docs: DataFrame, width: int, percent: int, frequencies, wante
     return docs.mapInArrow(file, "shingle long, class long")
 
 
+def _class_sets(wanted: DataFrame, classes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """(class, shingles) for the distinct classes in `wanted`, each read from one of its documents."""
+    readers = classes.join(wanted, "class").groupBy("class").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, words in words_in_pieces(batch.column("text")):
+                found = list(shingle_sets(words, width))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("class").slice(first, len(found)), pa.array([s.tobytes() for s in found], pa.binary())],
+                    names=["class", "shingles"])
+
+    texts = rows_with_ids(docs, readers).dropDuplicates(["class"])
+    return texts.select("class", "text").mapInArrow(sets, "class long, shingles binary").checkpoint()
+
+
+def alike(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets have a Jaccard similarity of at least `percent`."""
+    if len(left) > len(right):
+        left, right = right, left
+    both = int((right[np.minimum(np.searchsorted(right, left), len(right) - 1)] == left).sum())
+    return 100 * both >= percent * (len(left) + len(right) - both)
+
+
 def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes whose shingle sets have a Jaccard similarity of at least `percent`.
 
-    Bitmaps rule out most other pairs before any text is read again.
+    Bitmaps rule out most other pairs before any text is read again. Many classes may have the same
+    partner b, whose row is then repeated so that its pairs are spread over several tasks.
     """
     known = classes.join(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "class")
     known = known.groupBy("class").agg(F.first("n_shingles").alias("size"), F.first("bits").alias("bits"))
+    busy = (pairs.groupBy("b").count().filter(F.col("count") > PIVOT_ROWS)
+            .select("b", F.ceil(F.col("count") / PIVOT_ROWS).alias("shares")).checkpoint())
+    pairs = (pairs.join(busy, "b", "left")
+             .select("a", "b", F.pmod(F.xxhash64("a"), F.coalesce("shares", F.lit(1))).alias("share")))
+
+    def shared_out(rows: DataFrame) -> DataFrame:
+        return (rows.join(busy, "b", "left").withColumn("share", F.explode(
+            F.sequence(F.lit(0).cast("long"), F.coalesce("shares", F.lit(1)) - 1))).drop("shares"))
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,33 +140,20 @@ def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
                     for pair in zip(batch.column("bits_a"), batch.column("bits_b")))
             keep = [(100 + percent) * greatest_overlap(a, bits_a, b, bits_b) >= percent * (a + b)
                     for (a, b), (bits_a, bits_b) in zip(sizes, bits)]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(["a", "b", "share"]).filter(pa.array(keep, pa.bool_()))
 
-    pairs = (pairs.join(known.toDF("a", "size_a", "bits_a"), "a").join(known.toDF("b", "size_b", "bits_b"), "b")
-             .mapInArrow(possible, "a long, b long").checkpoint())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    readers = classes.join(wanted, "class").groupBy("class").agg(F.min("doc_id").alias("doc_id")).checkpoint()
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, words in words_in_pieces(batch.column("text")):
-                found = list(shingle_sets(words, width))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("class").slice(first, len(found)), pa.array([s.tobytes() for s in found], pa.binary())],
-                    names=["class", "shingles"])
+    pairs = (pairs.join(known.toDF("a", "size_a", "bits_a"), "a")
+             .join(shared_out(known.toDF("b", "size_b", "bits_b")), ["b", "share"])
+             .mapInArrow(possible, "a long, b long, share long").checkpoint())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("left"), batch.column("right")):
-                left, right = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (left, right))
-                both = len(np.intersect1d(left, right, assume_unique=True))
-                keep.append(100 * both >= percent * (len(left) + len(right) - both))
+            keep = [alike(*(np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in pair), percent)
+                    for pair in zip(batch.column("left"), batch.column("right"))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    texts = rows_with_ids(docs, readers).dropDuplicates(["class"])
-    full = texts.select("class", "text").mapInArrow(sets, "class long, shingles binary").checkpoint()
-    return (pairs.join(full.toDF("a", "left"), "a").join(full.toDF("b", "right"), "b")
+    full = _class_sets(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), classes, docs, width)
+    return (pairs.join(full.toDF("a", "left"), "a").join(shared_out(full.toDF("b", "right")), ["b", "share"])
             .mapInArrow(compare, "a long, b long"))
 
 
@@ -140,8 +163,42 @@ def _groups(spark: SparkSession, links: DataFrame) -> DataFrame:
     return connected_components(spark, ends).toDF("class", "group")
 
 
-def _tree_candidates(filed: DataFrame, groups: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes of different groups that share a filed shingle and may be similar enough."""
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of batches sorted by bucket, about TREE_ROWS at a time, with all rows of a bucket together."""
+    waiting, count = [], 0
+    for batch in batches:
+        bucket = batch.column("bucket").to_numpy()
+        cuts = np.flatnonzero(bucket[1:] != bucket[:-1]) + 1
+        if waiting and batch.num_rows and bucket[0] != waiting[-1].column("bucket")[-1].as_py():
+            cuts = np.concatenate([[0], cuts])
+        start = 0
+        for cut in cuts.tolist():
+            if count + cut - start >= TREE_ROWS:
+                yield pa.Table.from_batches([*waiting, batch.slice(start, cut - start)])
+                waiting, count, start = [], 0, cut
+        if batch.num_rows > start:
+            waiting.append(batch.slice(start))
+            count += batch.num_rows - start
+    if count:
+        yield pa.Table.from_batches(waiting)
+
+
+def _meetings(table: pa.Table, bits: list[np.ndarray], percent: int, settled: Callable[[int, int], bool]) -> Iterator[tuple[int, int]]:
+    """Rows of one bucket, but of different groups, that may be similar enough by their whole bitmaps.
+
+    Pairs that are `settled` by then are passed over.
+    """
+    bucket, size, group = (table[c].to_numpy() for c in ("bucket", "n_shingles", "group"))
+    short = np.stack([folded(b, BITMAP_WORDS) for b in bits])
+    for rows, others in possible_pairs(bucket, size, group, short, percent):
+        for x, y in zip(rows.tolist(), others.tolist()):
+            if not settled(x, y) and (100 + percent) * greatest_overlap(int(size[x]), bits[x], int(size[y]), bits[y]) \
+                    >= percent * int(size[x] + size[y]):
+                yield x, y
+
+
+def tree_links(filed: DataFrame, groups: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between similar classes of different groups, enough to join all groups that any such link joins."""
     known = (classes.select("class", "n_shingles", "bits").join(filed.select("class").distinct(), "class")
              .dropDuplicates(["class"]).join(groups, "class", "left")
              .withColumn("group", F.coalesce("group", "class")))
@@ -160,40 +217,38 @@ def _tree_candidates(filed: DataFrame, groups: DataFrame, classes: DataFrame, pe
             .join(known, "class"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, count = [], 0
-
-        def pairs() -> pa.RecordBatch:
-            table = pa.Table.from_batches(waiting)
-            bucket, size, group, label = (table[c].to_numpy() for c in ("bucket", "n_shingles", "group", "class"))
-            bits = np.stack([folded(np.frombuffer(b.as_buffer(), dtype=np.uint64), BITMAP_WORDS) for b in table["bits"]])
-            found = [np.stack([x, y], axis=1) for x, y in possible_pairs(bucket, size, group, bits, percent)]
-            found = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
-            # A pair can meet in several buckets; its full bitmaps are compared once.
-            _, once = np.unique(np.sort(label[found], axis=1), axis=0, return_index=True)
-            whole = [np.frombuffer(b.as_buffer(), dtype=np.uint64) for b in table["bits"]]
-            keep = [(100 + percent) * greatest_overlap(int(size[x]), whole[x], int(size[y]), whole[y])
-                    >= percent * int(size[x] + size[y]) for x, y in found[once].tolist()]
-            found = np.sort(label[found[once][np.array(keep, dtype=bool)]], axis=1).reshape(-1, 2)
-            return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
-
-        for batch in batches:
-            bucket = batch.column("bucket").to_numpy()
-            cuts = np.flatnonzero(bucket[1:] != bucket[:-1]) + 1
-            if waiting and batch.num_rows and bucket[0] != waiting[-1].column("bucket")[-1].as_py():
-                cuts = np.concatenate([[0], cuts])
-            start = 0
-            for cut in cuts.tolist():
-                if count + cut - start >= TREE_ROWS:
-                    waiting.append(batch.slice(start, cut - start))
-                    yield pairs()
-                    waiting, count, start = [], 0, cut
-            waiting.append(batch.slice(start))
-            count += batch.num_rows - start
-        if count:
-            yield pairs()
-
-    return (rows.repartition("bucket").sortWithinPartitions("bucket", "n_shingles")
-            .select("bucket", "n_shingles", "group", "class", "bits").mapInArrow(search, "a long, b long").distinct())
+        for table in _whole_buckets(batches):
+            bits = [np.frombuffer(b.as_buffer(), dtype=np.uint64) for b in table["bits"]]
+            met = [False] * table.num_rows
+            for x, y in _meetings(table, bits, percent, lambda x, y: met[x] and met[y]):
+                met[x] = met[y] = True
+            yield from table.drop_columns(["bits"]).filter(pa.array(met)).to_batches()
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_buckets(batches):
+            sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in table["shingles"]]
+            group, label = table["group"].to_pylist(), table["class"].to_pylist()
+            joined: dict[int, int] = {}
+
+            def root(name: int) -> int:
+                while (above := joined.get(name, name)) != name:
+                    joined[name] = joined.get(above, above)
+                    name = above
+                return name
+
+            links = []
+            for x, y in _meetings(table, [bitmap(s) for s in sets], percent, lambda x, y: root(group[x]) == root(group[y])):
+                if alike(sets[x], sets[y], percent):
+                    joined[root(group[x])] = root(group[y])
+                    links.append((label[x], label[y]))
+            yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    order = ["bucket", "n_shingles"]
+    met = (rows.repartition("bucket").sortWithinPartitions(*order).select(*order, "group", "class", "bits")
+           .mapInArrow(search, "bucket long, n_shingles long, group long, class long").checkpoint())
+    full = _class_sets(met.select("class").distinct(), classes, docs, width)
+    return (met.join(full, "class").repartition("bucket").sortWithinPartitions(*order)
+            .select(*order, "group", "class", "shingles").mapInArrow(link, "a long, b long"))
 
 
 def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -225,8 +280,8 @@ def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) ->
     closest = (filed.filter("class <> pivot").groupBy("class", "pivot").count()
                .groupBy("class").agg(F.max(F.struct("count", "pivot"))["pivot"].alias("b")).withColumnRenamed("class", "a"))
     links = _similar(closest.checkpoint(), classes, docs, width, percent).checkpoint()
-    rest = _tree_candidates(filed, _groups(spark, links), classes, percent).checkpoint()
-    groups = _groups(spark, links.union(_similar(rest, classes, docs, width, percent)).checkpoint())
+    rest = tree_links(filed, _groups(spark, links), classes, docs, width, percent)
+    groups = _groups(spark, links.union(rest).checkpoint())
 
     members = classes.groupBy("class").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     linked = members.join(groups, "class", "left").filter("copies > 1 or group is not null")

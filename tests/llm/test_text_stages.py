@@ -8,12 +8,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from postlake.llm.cuckoo import CuckooFilter
 from postlake.llm.decontamination import benchmark_matches
 from postlake.llm.line_dedup import add_documents, build_index, drop_repeated_lines, remove_documents
-from postlake.llm.ngram_join import similarity_components
+from postlake.llm.ngram_join import shingle_classes, similarity_components, tree_links
 from postlake.llm.packing import pack_documents
 from postlake.llm.tokens import encoder
 
@@ -63,6 +64,22 @@ def test_components_equal_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected_components(rows)
 
 
+def test_a_large_group_of_near_copies_gives_fewer_links_than_members(spark):
+    rng = random.Random(8)
+    words = [f"w{k}" for k in range(300)]
+    texts = []
+    for k in range(150):
+        changed = list(words)
+        changed[rng.randrange(300)] = f"new{k}"
+        texts.append((k, " ".join(changed)))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    classes = shingle_classes(docs, 5).checkpoint()
+    filed = classes.select(F.lit(1).cast("long").alias("shingle"), "class")
+    groups = spark.createDataFrame([], "class long, group long")
+    links = tree_links(filed, groups, classes, docs, 5, 80).collect()
+    assert len(links) == 149 and len({end for link in links for end in link}) == 150
+
+
 def test_components_of_nothing(spark):
     assert similarity_components(spark.createDataFrame([], SCHEMA)).collect() == []
 
