@@ -116,9 +116,11 @@ def alike(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(left) + len(right) - both)
 
 
-def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, classes: DataFrame, percent: int, full_sets: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The pairs (a, b) of classes whose shingle sets have a Jaccard similarity of at least `percent`.
 
+    `full_sets` gives the sets of a frame of classes.
+
     Bitmaps rule out most other pairs before any text is read again. Many classes may have the same
     partner b, whose row is then repeated so that its pairs are spread over several tasks.
     """
@@ -152,7 +154,7 @@ def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
                     for pair in zip(batch.column("left"), batch.column("right"))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    full = _class_sets(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), classes, docs, width)
+    full = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct())
     return (pairs.join(full.toDF("a", "left"), "a").join(shared_out(full.toDF("b", "right")), ["b", "share"])
             .mapInArrow(compare, "a long, b long"))
 
@@ -197,18 +199,21 @@ def _meetings(table: pa.Table, bits: list[np.ndarray], percent: int, settled: Ca
                 yield x, y
 
 
+def _distinct_buckets(rows: DataFrame, bucket: str) -> DataFrame:
+    """One bucket for each set of classes that shares one, with its number of rows, if it holds several groups."""
+    return (rows.groupBy(bucket).agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("rows"),
+                                     F.bit_xor("class").alias("members"), F.sum(F.hash("class")).alias("check"))
+            .filter("low <> high").groupBy("rows", "members", "check").agg(F.min(bucket).alias(bucket)))
+
+
 def tree_links(filed: DataFrame, groups: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) between similar classes of different groups, enough to join all groups that any such link joins."""
     known = (classes.select("class", "n_shingles", "bits").join(filed.select("class").distinct(), "class")
              .dropDuplicates(["class"]).join(groups, "class", "left")
              .withColumn("group", F.coalesce("group", "class")))
     placed = filed.join(known.select("class", "group"), "class")
-    # A passage puts the same classes under each of its shingles; one bucket per set of classes finds all their pairs.
-    mixed_buckets = (placed.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"),
-                                                   F.count("*").alias("rows"), F.bit_xor("class").alias("members"),
-                                                   F.sum(F.hash("class")).alias("check"))
-                     .filter("low <> high").groupBy("rows", "members", "check").agg(F.min("shingle").alias("shingle"))
-                     .select("shingle", F.ceil(F.col("rows") / BUCKET_ROWS).alias("blocks")))
+    # A passage puts the same classes under each of its shingles.
+    mixed_buckets = _distinct_buckets(placed, "shingle").select("shingle", F.ceil(F.col("rows") / BUCKET_ROWS).alias("blocks"))
     # A bucket too large for one tree is cut into blocks, and each two blocks meet in a tree of their own.
     block, other = F.pmod(F.xxhash64("class"), F.col("blocks")), F.col("other")
     rows = (placed.join(mixed_buckets, "shingle")
@@ -224,9 +229,14 @@ def tree_links(filed: DataFrame, groups: DataFrame, classes: DataFrame, docs: Da
                 met[x] = met[y] = True
             yield from table.drop_columns(["bits"]).filter(pa.array(met)).to_batches()
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            short = [np.sort(np.frombuffer(s.as_buffer(), dtype=np.uint64).astype(np.uint32)).tobytes() for s in batch.column("shingles")]
+            yield pa.RecordBatch.from_arrays([batch.column("class"), pa.array(short, pa.binary())], names=["class", "shingles"])
+
+    def link(batches: Iterator[pa.RecordBatch], kind: type) -> Iterator[pa.RecordBatch]:
         for table in _whole_buckets(batches):
-            sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in table["shingles"]]
+            sets = [np.frombuffer(s.as_buffer(), dtype=kind) for s in table["shingles"]]
             group, label = table["group"].to_pylist(), table["class"].to_pylist()
             joined: dict[int, int] = {}
 
@@ -237,18 +247,34 @@ def tree_links(filed: DataFrame, groups: DataFrame, classes: DataFrame, docs: Da
                 return name
 
             links = []
-            for x, y in _meetings(table, [bitmap(s) for s in sets], percent, lambda x, y: root(group[x]) == root(group[y])):
+            for x, y in _meetings(table, [bitmap(s.astype(np.uint64)) for s in sets], percent, lambda x, y: root(group[x]) == root(group[y])):
                 if alike(sets[x], sets[y], percent):
                     joined[root(group[x])] = root(group[y])
-                    links.append((label[x], label[y]))
+                    links.append((label[y], label[x]))
             yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     order = ["bucket", "n_shingles"]
     met = (rows.repartition("bucket").sortWithinPartitions(*order).select(*order, "group", "class", "bits")
            .mapInArrow(search, "bucket long, n_shingles long, group long, class long").checkpoint())
+    # Without the others, the classes left in many buckets are the same, and full sets are large.
+    met = met.join(_distinct_buckets(met, "bucket").select("bucket"), "bucket").checkpoint()
     full = _class_sets(met.select("class").distinct(), classes, docs, width)
-    return (met.join(full, "class").repartition("bucket").sortWithinPartitions(*order)
-            .select(*order, "group", "class", "shingles").mapInArrow(link, "a long, b long"))
+
+    def links(rows: DataFrame, sets: DataFrame, kind: type) -> DataFrame:
+        return (rows.join(sets, "class").repartition("bucket").sortWithinPartitions(*order)
+                .select(*order, "group", "class", "shingles")
+                .mapInArrow(lambda batches: link(batches, kind), "a long, b long").distinct())
+
+    # Half of each hash tells shingles apart nearly always, and a set goes to many buckets. Where a link turns out
+    # wrong, it may have stood in for a right one, so all classes connected with it are searched by whole hashes.
+    likely = links(met, full.mapInArrow(halves, "class long, shingles binary"), np.uint32).checkpoint()
+    right = _similar(likely, classes, percent, lambda wanted: full).checkpoint()
+    wrong = likely.join(right, ["a", "b"], "left_anti").checkpoint()
+    if wrong.isEmpty():
+        return right
+    connected = _groups(docs.sparkSession, likely)
+    doubtful = connected.join(connected.join(wrong.select(F.col("a").alias("class")), "class").select("group").distinct(), "group")
+    return right.union(links(met.join(doubtful.select("class"), "class", "left_semi"), full, np.uint64))
 
 
 def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -279,7 +305,8 @@ def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) ->
     filed = entries.join(shared, "shingle").checkpoint()
     closest = (filed.filter("class <> pivot").groupBy("class", "pivot").count()
                .groupBy("class").agg(F.max(F.struct("count", "pivot"))["pivot"].alias("b")).withColumnRenamed("class", "a"))
-    links = _similar(closest.checkpoint(), classes, docs, width, percent).checkpoint()
+    links = _similar(closest.checkpoint(), classes, percent,
+                     lambda wanted: _class_sets(wanted, classes, docs, width)).checkpoint()
     rest = tree_links(filed, _groups(spark, links), classes, docs, width, percent)
     groups = _groups(spark, links.union(rest).checkpoint())
 
