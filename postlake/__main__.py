@@ -120,13 +120,14 @@ def main(argv: list[str] | None = None) -> None:
                      args.rejects, args.run)
     else:
         from postlake.sources import message_stream
+        from postlake.sources.messages import load_trigger
         from postlake.streaming.archive import start_archive
         from postlake.streaming.keyed import start_keyed_load
         from postlake.streaming.load import start_load
 
         source, fmt = _source(args)
         stream = message_stream(spark, source, fmt=fmt, max_per_trigger=args.max_per_trigger)
-        trigger = {"availableNow": True} if args.drain else None
+        trigger = {"availableNow": True} if args.drain else load_trigger(fmt)
         if args.job == "stream":
             load = start_keyed_load if args.key_memory == "state" else start_load
             query = load(stream, _table(args, args.sink), _table(args, args.ledger), args.rejects, args.checkpoint, trigger)

@@ -36,21 +36,30 @@ def stream_glob(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
+def kafka_options(source: dict, starting: str = "earliest", max_per_trigger: int | None = 1000,
+                  max_delay: str = "1s") -> dict[str, str]:
+    """Reader options for a topic: a micro-batch is due when `max_per_trigger` offsets wait, or after `max_delay`.
+
+    It takes at most that many offsets. Options given in `source` win over these.
+    """
+    options = {"startingOffsets": starting}
+    if max_per_trigger:
+        options |= {"minOffsetsPerTrigger": str(max_per_trigger), "maxTriggerDelay": max_delay,
+                    "maxOffsetsPerTrigger": str(max_per_trigger)}
+    return options | source
+
+
 def message_stream(spark: SparkSession, source: str | dict, fmt: str = "kafka", starting: str = "earliest",
                    max_per_trigger: int | None = 1000) -> DataFrame:
     """The log as a streaming frame, from the earliest offset by default.
 
     With `fmt="kafka"`, `source` holds the Kafka options (bootstrap servers, subscribe)
-    and at most `max_per_trigger` offsets form one micro-batch. With a file format,
+    and micro-batches follow `kafka_options`. With a file format,
     `source` is a folder or glob of envelope files and `max_per_trigger` caps the files
     per micro-batch.
     """
     if fmt == "kafka":
-        reader = (spark.readStream.format("kafka").options(**dict(source))
-                  .option("startingOffsets", starting))
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
-        return reader.load()
+        return spark.readStream.format("kafka").options(**kafka_options(dict(source), starting, max_per_trigger)).load()
     if starting != "earliest":
         raise ValueError("a file stream always starts from the earliest file")
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).format(fmt)
@@ -59,6 +68,11 @@ def message_stream(spark: SparkSession, source: str | dict, fmt: str = "kafka",
     return reader.load(source)
 
 
+def load_trigger(fmt: str) -> dict[str, str]:
+    """When to look for messages: all the time in a topic, which itself says when a load is due, else every second."""
+    return {"processingTime": "0 seconds" if fmt == "kafka" else "1 second"}
+
+
 def decode_envelopes(df: DataFrame) -> DataFrame:
     """Key and value decoded as UTF-8 text; the other envelope columns unchanged."""
     return df.select(decode_payload("key").alias("key"), decode_payload("value").alias("value"),

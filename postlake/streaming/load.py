@@ -26,6 +26,7 @@ from postlake.domain import ARRIVAL_ORDER, CORRUPT, POST_COLUMNS, SINK_SCHEMA
 from postlake.operators import exclude_stored, first_by_key, split_null_keys
 from postlake.plans.cleaning import clean_stream
 from postlake.sources import append_table, message_stream, reject_columns, with_payload
+from postlake.sources.messages import load_trigger
 from postlake.sources.tables import Jdbc, read_or_empty
 from postlake.streaming.ledger import batch_number
 
@@ -121,6 +122,7 @@ def run_stream(spark: SparkSession, source: str | dict, sink: str, ledger: str,
     follows the micro-batch rather than the table.
     """
     stream = message_stream(spark, source, fmt=fmt, max_per_trigger=max_per_trigger)
+    trigger = trigger or load_trigger(fmt)
     if key_memory == "state":
         from postlake.streaming.keyed import start_keyed_load
 

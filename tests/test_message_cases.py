@@ -12,6 +12,7 @@ from postlake.operators.contract import validate
 from postlake.plans.batch import run_batch
 from postlake.domain import ENVELOPE_SCHEMA
 from postlake.sources import lake_rejects, message_stream, parse_messages
+from postlake.sources.messages import kafka_options, load_trigger
 from postlake.streaming.load import read_sink, start_load
 from tests.streams import add_file, envelopes
 
@@ -96,3 +97,11 @@ def test_repeated_fields_and_numbers_as_text(spark):
                      ("a", None, None, "1E3", False), (None, None, None, None, True), ("true", None, "2.0", None, False)]
     objects = spark.createDataFrame([(str(k), p) for k, p in enumerate(payloads)], "object_key string, body string")
     assert {r.object_key: r.errors for r in lake_rejects(objects).collect()} == {"1": ["index_not_int32"], "4": ["index_not_int32"]}
+
+
+def test_a_load_is_due_by_count_or_by_time():
+    options = kafka_options({"subscribe": "posts", "startingOffsets": "latest"})
+    assert options == {"subscribe": "posts", "startingOffsets": "latest", "minOffsetsPerTrigger": "1000",
+                       "maxOffsetsPerTrigger": "1000", "maxTriggerDelay": "1s"}
+    assert "maxTriggerDelay" not in kafka_options({}, max_per_trigger=None)
+    assert load_trigger("kafka") == {"processingTime": "0 seconds"}
