@@ -4,6 +4,7 @@ from postlake.functions.categories import allowed_or_null, outlier, split_list
 from postlake.functions.counts import expand_suffix, parse_count
 from postlake.functions.text import (
     decode_payload,
+    day_of,
     hour_of,
     normalized_tags,
     replace_placeholders,
@@ -12,6 +13,6 @@ from postlake.functions.text import (
 )
 
 __all__ = [
-    "allowed_or_null", "decode_payload", "expand_suffix", "hour_of", "normalized_tags", "outlier",
+    "allowed_or_null", "day_of", "decode_payload", "expand_suffix", "hour_of", "normalized_tags", "outlier",
     "parse_count", "replace_placeholders", "split_list", "strip_separator", "trim_space",
 ]

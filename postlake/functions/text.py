@@ -55,3 +55,8 @@ def hour_of(c: Column | str) -> Column:
     """The UTC hour holding a timestamp, independent of the session time zone."""
     micros = F.unix_micros(_col(c))
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+
+
+def day_of(c: Column | str) -> Column:
+    """The UTC date of a timestamp, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / F.lit(86_400_000_000)).cast("int"))

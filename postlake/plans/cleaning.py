@@ -27,6 +27,22 @@ STREAM_CLEAN_COLUMNS = [
 ]
 
 
+def keep_snapshot_rows(records: DataFrame) -> DataFrame:
+    """Records with an allowed media type and an allowed category."""
+    return keep_allowed(keep_allowed(records, "is_image_or_video", ALLOWED_MEDIA), "category", ALLOWED_CATEGORIES)
+
+
+def batch_clean_columns() -> list:
+    """The batch preset as column expressions over lake columns, in output order."""
+    return [
+        "index", "unique_id", "title",
+        replace_placeholders("description", (DESCRIPTION_PLACEHOLDER, "")).alias("description"),
+        parse_count("follower_count").alias("follower_count"),
+        strip_separator("tag_list").alias("tag_list"),
+        "is_image_or_video", "image_src", "save_location", "category",
+    ]
+
+
 def clean_batch(records: DataFrame) -> DataFrame:
     """Batch preset over non-corrupt lake records.
 
@@ -34,15 +50,7 @@ def clean_batch(records: DataFrame) -> DataFrame:
     keep allowed media types and categories, then parse follower counts, null the
     description placeholder and empty descriptions, and delete commas from tag lists.
     """
-    distinct = distinct_rows(records.select(*SNAPSHOT_COLUMNS))
-    kept = keep_allowed(keep_allowed(distinct, "is_image_or_video", ALLOWED_MEDIA), "category", ALLOWED_CATEGORIES)
-    return kept.select(
-        "index", "unique_id", "title",
-        replace_placeholders("description", (DESCRIPTION_PLACEHOLDER, "")).alias("description"),
-        parse_count("follower_count").alias("follower_count"),
-        strip_separator("tag_list").alias("tag_list"),
-        "is_image_or_video", "image_src", "save_location", "category",
-    )
+    return keep_snapshot_rows(distinct_rows(records.select(*SNAPSHOT_COLUMNS))).select(*batch_clean_columns())
 
 
 def stream_clean_columns() -> list:

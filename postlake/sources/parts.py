@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-VERSION_SCHEMA = "version long, parts array<string>"
+VERSION_SCHEMA = "version long, parts array<string>, label string"
 #: Files below half this size are worth merging.
 TARGET_FILE_BYTES = 128 << 20
 
@@ -44,13 +44,21 @@ def current_version(spark: SparkSession, table: str) -> tuple[int, list[str]]:
     return (row.version, list(row.parts)) if row else (0, ["."])
 
 
+def current_label(spark: SparkSession, table: str) -> str | None:
+    """The label given last with a version, which tells a repeated job what the table already holds."""
+    history = _history(spark, table)
+    row = history.filter("label is not null").orderBy(F.desc("version")).first() if history is not None else None
+    return row.label if row else None
+
+
 def part_paths(table: str, parts: list[str]) -> list[str]:
     return [table if part == "." else f"{table}/{part}" for part in parts]
 
 
-def _switch(spark: SparkSession, table: str, version: int, parts: list[str]) -> None:
+def _switch(spark: SparkSession, table: str, version: int, parts: list[str], label: str | None = None) -> None:
     # One task writes one file, which appears under its final name when it is complete.
-    row = spark.range(1).select(F.lit(version).alias("version"), F.array(*map(F.lit, parts)).alias("parts"))
+    row = spark.range(1).select(F.lit(version).alias("version"), F.array(*map(F.lit, parts)).alias("parts"),
+                                F.lit(label).cast("string").alias("label"))
     row.coalesce(1).write.mode("append").json(_versions(table))
 
 
@@ -65,11 +73,14 @@ def _empty_part(df: DataFrame, table: str) -> str:
     return _new_part(df.limit(0), table)
 
 
-def replace_rows(df: DataFrame, table: str) -> None:
-    """Replace all rows of the Parquet table by those of `df`, which may be computed from the table itself."""
+def replace_rows(df: DataFrame, table: str, label: str | None = None) -> None:
+    """Replace all rows of the Parquet table by those of `df`, which may be computed from the table itself.
+
+    `label` is stored in the same step; see `current_label`.
+    """
     spark = df.sparkSession
     version, _ = current_version(spark, table)
-    _switch(spark, table, version + 1, [_new_part(df, table), _empty_part(df, table)])
+    _switch(spark, table, version + 1, [_new_part(df, table), _empty_part(df, table)], label)
 
 
 def file_sizes(spark: SparkSession, table: str, parts: list[str]) -> dict[str, tuple[int, int]]:
