@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from postlake import catalog
 from postlake.domain import CORRUPT
-from postlake.functions import allowed_or_null, split_list
+from postlake.functions import allowed_or_null, outlier, split_list, suggestions
 from postlake.plans.batch import snapshot
 from postlake.plans.ingest import check_submissions
+from postlake.plans.messages import stream_clean_rows
 from postlake.sources.lake import read_lake_records
 from postlake.sources.messages import with_payload
 
@@ -125,6 +126,16 @@ def post_stage_trace(spark: SparkSession, root: str) -> DataFrame:
             .agg(*[F.count_if(F.col("stage") == stage).alias(stage) for stage in stages]))
 
 
+def suggest_allowed_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Each category text that the message log or the lake has and the rules reject, with allowed categories
+    that were probably meant and the number of posts that carry it."""
+    records = read_lake_records(catalog.read(spark, root, "post_lake")).filter(F.col(CORRUPT).isNull())
+    texts = (stream_clean_rows(spark, root).select(F.col("category_outlier").alias("category_text"), "unique_id")
+             .union(records.select(outlier("category"), "unique_id")).filter("category_text is not null"))
+    return (texts.groupBy("category_text").agg(F.count_distinct("unique_id").alias("posts"))
+            .withColumn("suggestions", suggestions("category_text")))
+
+
 # ---- reference SQL (DuckDB) stating what the queries above return --------------------------
 
 SINK_KEY_DEFECTS_SQL = """
