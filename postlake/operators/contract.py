@@ -51,6 +51,12 @@ def _int_number(v: Column, kind: Column) -> Column:
             .when(kind == "STRING", from_text))
 
 
+def lenient_int32(value: Column) -> Column:
+    """A VARIANT value as the contract reads index and downloaded; NULL where it would reject it."""
+    number = _int_number(value, F.schema_of_variant(value))
+    return F.when(number.between(_INT_MIN, _INT_MAX), number.cast("int"))
+
+
 def check_contract(df: DataFrame, payload: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Kept columns, `payload` (as text), the eleven coerced fields, `errors` and `accepted`.
 
