@@ -6,7 +6,7 @@ item, in the same order, hold its question. Names are told by their capital lett
 of the template keeps them as words: it finds copies in capitals or small letters. Both forms compare
 words without regard to case. For a question with other values to count, the values
 must have been exchanged consistently: one value of the item always stands for one value in the
-document.
+document. Items too short for a template, or made mostly of values, have to occur word for word.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ MIN_PLAIN_WORDS = 4
 MIN_SHARE = 0.5
 MIN_WINDOWS = 8
 SALTS = 16
+LITERAL_WINDOW = 5
 
 #: Units of measure, currencies and units of time that stand for each other in re-parameterised questions.
 UNITS = """
@@ -87,13 +88,24 @@ def _in_window(flags: np.ndarray) -> np.ndarray:
     return total[WINDOW:] - total[:-WINDOW]
 
 
+def literal_windows(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where windows of LITERAL_WINDOW words start, and their hashes. A shorter text has one window, all its words."""
+    sizes = np.diff(bounds)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    at = np.flatnonzero(owner[:1 - LITERAL_WINDOW] == owner[LITERAL_WINDOW - 1:])
+    short = np.flatnonzero((sizes > 0) & (sizes < LITERAL_WINDOW))
+    whole = [windows(hashes[bounds[k]:bounds[k + 1]], int(sizes[k])) for k in short.tolist()]
+    return np.append(at, bounds[:-1][short]), np.concatenate([windows(hashes, LITERAL_WINDOW)[at], *whole])
+
+
 def template_windows(texts: DataFrame, key: str, flags=None) -> DataFrame:
     """key, position, window hash and the values in the window, for each template window of the texts.
 
     A window with names comes in two forms, with the names as placeholders and as words; `renamed` and
     `spelled` tell to which form a window belongs, and one without names belongs to both.
     Windows with fewer than MIN_PLAIN_WORDS words outside placeholders say too little and are left out.
-    `flags`, a broadcast table of marked slots, keeps only windows that may occur elsewhere.
+    `flags`, a broadcast table of marked slots, keeps only windows that may occur elsewhere. Literal windows
+    belong to neither form. Without `flags`, only texts that have no other window get them.
     """
     units = _unit_hashes()
 
@@ -102,17 +114,17 @@ def template_windows(texts: DataFrame, key: str, flags=None) -> DataFrame:
             for first, words in words_in_pieces(batch.column("text"), split_marks=True):
                 hashes = _folded_hashes(batch.column("text").slice(first, len(words.bounds) - 1))
                 spelled, value, name = template(words, hashes, units)
-                if len(spelled) < WINDOW:
-                    continue
                 owner = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+                bare = np.ones(len(words.bounds) - 1, dtype=bool)
                 whole = owner[:1 - WINDOW] == owner[WINDOW - 1:]
                 named = _in_window(name) > 0
-                for tokens, held, own in ((np.where(name, NAME, spelled), value | name, whole), (spelled, value, whole & named)):
+                for tokens, held, own in () if len(spelled) < WINDOW else ((np.where(name, NAME, spelled), value | name, whole), (spelled, value, whole & named)):
                     found = windows(tokens, WINDOW)
                     keep = own & (WINDOW - _in_window(held) >= MIN_PLAIN_WORDS)
                     if flags is not None:
                         keep &= marked(flags.value, found)
                     at = np.flatnonzero(keep)
+                    bare[owner[at]] = False
                     inside = np.where(held, hashes, np.uint64(0))[at[:, None] + np.arange(WINDOW)].view(np.int64)
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(key).take(pa.array(first + owner[at])), pa.array(at - words.bounds[owner[at]]),
@@ -121,6 +133,14 @@ def template_windows(texts: DataFrame, key: str, flags=None) -> DataFrame:
                                                   pa.array(inside.reshape(-1))),
                          pa.array(np.full(len(at), own is whole)), pa.array(~named[at] | (own is not whole))],
                         names=[key, "position", "window", "vals", "renamed", "spelled"])
+                at, found = literal_windows(hashes, words.bounds)
+                keep = bare[owner[at]] if flags is None else marked(flags.value, found)
+                at, found = at[keep], found[keep]
+                no = pa.array(np.zeros(len(at), dtype=bool))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(key).take(pa.array(first + owner[at])), pa.array(at - words.bounds[owner[at]]),
+                     pa.array(found.view(np.int64)), pa.array([[0]] * len(at), pa.list_(pa.int64())), no, no],
+                    names=[key, "position", "window", "vals", "renamed", "spelled"])
 
     return (texts.select(F.col(key).cast("long").alias(key), F.col("text").cast("string").alias("text"))
             .filter(F.col(key).isNotNull())
@@ -134,9 +154,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_share: float =
     A pair needs `min_windows` matching windows of one form, with names as placeholders or as words, or
     `min_share` of the item's in that form where these are fewer.
     Returns doc_id, item_id, n_windows (matching), share (of the item's windows) and changed (whether
-    any value differs from the item's). Null texts and rows without an id match nothing, and so do
-    items of fewer than WINDOW words, which are short enough to occur by chance. Rows that repeat an
-    id count as one text. Other columns are ignored.
+    any value differs from the item's). An item without template windows matches where all its words occur
+    in a row; one of fewer than LITERAL_WINDOW words, which may occur by chance, only a text that says nothing
+    else. Null texts, texts without words and rows without an id match nothing. Rows that repeat an id count
+    as one text. Other columns are ignored.
     """
     work_root(docs.sparkSession)
     wanted = template_windows(benchmark, "item_id").distinct().checkpoint()
@@ -158,17 +179,19 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_share: float =
                  .groupBy(*pair).agg(F.bool_and(F.col("low") == F.col("high")).alias("consistent"),
                                      F.bool_or((F.col("low") != F.col("value")) | (F.col("high") != F.col("value"))).alias("changed"),
                                      F.flatten(F.collect_list("places")).alias("places"))
-                 .filter("consistent"))
+                 .filter("consistent")
+                 .withColumn("n_literal", F.size(F.array_distinct(F.filter("places", lambda p: ~p.renamed & ~p.spelled)))))
     forms = {"n_windows": F.lit(True), "n_renamed": F.col("place.renamed"), "n_spelled": F.col("place.spelled")}
     sizes = (wanted.withColumn("place", F.struct("position", "renamed", "spelled")).groupBy("item_id")
-             .agg(*[F.countDistinct(F.when(form, F.col("position"))).alias(f"all_{n}") for n, form in forms.items()]))
-    enough = F.lit(False)
+             .agg(*[F.countDistinct(F.when(form, F.col("position"))).alias(f"all_{n}") for n, form in forms.items()],
+                  F.countDistinct(F.when(~F.col("place.renamed") & ~F.col("place.spelled"), F.col("position"))).alias("all_literal")))
+    enough = (F.col("all_literal") > 0) & (F.col("n_literal") == F.col("all_literal"))
     for n in ("n_renamed", "n_spelled"):
         enough |= (F.col(n) > 0) & (F.col(n) >= F.least(F.lit(min_windows), F.ceil(F.col(f"all_{n}") * min_share)))
-    return (exchanged.select("doc_id", "item_id", "changed", F.explode("places").alias("place"))
+    return (exchanged.select("doc_id", "item_id", "changed", "n_literal", F.explode("places").alias("place"))
             .groupBy("doc_id", "item_id")
             .agg(*[F.size(F.collect_set(F.when(form, F.col("place.item_position")))).cast("long").alias(n)
-                   for n, form in forms.items()], F.bool_or("changed").alias("changed"))
+                   for n, form in forms.items()], F.bool_or("changed").alias("changed"), F.max("n_literal").alias("n_literal"))
             .join(sizes, "item_id").filter(enough)
             .select("doc_id", "item_id", "n_windows", (F.col("n_windows") / F.col("all_n_windows")).alias("share"), "changed"))
 
