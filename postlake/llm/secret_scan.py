@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from postlake.catalog import read
 from postlake.llm.matches import match_rows
+from postlake.operators.barrier import computed_once
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kinds of secrets with a form of their own, in the order in which spans of one start are listed.
@@ -62,16 +63,35 @@ def train_pair_model(samples: DataFrame) -> list[float]:
     return model
 
 
+def identifiers(words: Column) -> Column:
+    """Identifiers, paths and file names made of each three neighbours in an array of words."""
+
+    def join(at: Column) -> Column:
+        a, b, c = (F.lower(F.get(words, at + k)) for k in range(3))
+        number = F.pmod(F.xxhash64(a, b, c), F.lit(10 ** 9))
+        date = F.date_format(F.date_add(F.lit("2000-01-01").cast("date"), (number % 10_000).cast("int")), "yyyyMMdd")
+        styles = [F.concat(a, F.initcap(b), F.initcap(c)), F.concat(F.initcap(a), F.initcap(b), F.initcap(c), number % 10),
+                  F.concat_ws("_", a, b, c), F.concat_ws("/", a, b, F.concat(F.initcap(c), number % 10)),
+                  F.concat(F.upper(F.substring(a, 1, 4)), F.initcap(b), F.initcap(c)), F.concat_ws("_", F.upper(a), F.upper(b)),
+                  F.concat_ws("_", F.upper(F.substring(a, 1, 3)), date, number, b), F.concat_ws("-", a, b, date)]
+        return F.get(F.array(*styles), F.pmod(F.hash(a, b, c), F.lit(len(styles))))
+
+    return F.when(F.size(words) > 2, F.transform(F.sequence(F.lit(0), F.size(words) - 3), join)).otherwise(F.array())
+
+
 def labelled_samples(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
     """Ordinary strings from about `sample_docs` of the documents, and as many random ones drawn from digests of them.
 
-    Ordinary are runs of letters of at least eight characters; the random ones are hexadecimal,
-    base 64, and base 64 with folded case.
+    Ordinary are runs of letters of at least eight characters, and identifiers in the usual styles made of words
+    that follow each other in a text; the random ones are hexadecimal, base 64, and base 64 with folded case.
     """
     share = min(1.0, sample_docs / max(1, docs.count()))
     chosen = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    words = chosen.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(
-        F.col("text").cast("string"), F.lit(r"[A-Za-z]{8,}"), F.lit(0)))).alias("text"))
+    # Each identifier looks into the array again, so it is made first.
+    split = computed_once(chosen.select("doc_id", F.regexp_extract_all(F.col("text").cast("string"), F.lit(r"[A-Za-z]{3,}"), F.lit(0))
+                                        .alias("words")))
+    words = split.select("doc_id", F.explode(F.array_distinct(F.concat(
+        F.filter("words", lambda word: F.length(word) >= 8), identifiers(F.col("words"))))).alias("text"))
     digest = F.sha2(F.concat_ws(" ", "doc_id", "text"), 256)
     dense = F.regexp_replace(F.base64(F.unhex(digest)), "=", "")
     drawn = words.select(F.element_at(F.array(digest, dense, F.upper(dense)), F.pmod(F.xxhash64("text"), F.lit(3)).cast("int") + 1)

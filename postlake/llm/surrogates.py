@@ -17,19 +17,24 @@ from pyspark.sql import functions as F
 from postlake.catalog import read, work_root
 
 SALTS = 16
+#: Digits of a telephone number that are drawn anew; each further attempt draws one more.
+DRAWN_DIGITS = 7
+MAX_ATTEMPTS = 100
 
-#: Titles that announce a name, by gender and script.
+#: Titles that announce a name, by gender (n where they tell none) and script.
 TITLES = {
     ("f", "latin"): ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra"),
     ("m", "latin"): ("Mr", "Herr", "Monsieur", "Señor", "Sr"),
     ("f", "cyrillic"): ("Госпожа", "госпожа", "г-жа"),
     ("m", "cyrillic"): ("Господин", "господин", "г-н"),
+    ("n", "latin"): ("Dr", "Prof", "Professor", "Mx"),
 }
 #: Given names by gender and script.
 GIVEN = {
     ("f", "latin"): "Anna Clara Elena Emma Julia Laura Lena Lucia Maria Marta Nina Nora Paula Rosa Sara Vera".split(),
     ("m", "latin"): "Adam Daniel David Emil Felix Hugo Jakob Jonas Leon Lucas Martin Max Oscar Paul Simon Victor".split(),
     ("f", "cyrillic"): "Анна Вера Дарья Елена Ирина Лидия Мария Нина Ольга Полина Раиса Софья Тамара Ульяна Юлия Яна".split(),
+    ("n", "latin"): "Alex Ariel Charlie Eden Jamie Jona Kim Luca Mika Noa Robin Sam Sascha Sidney Toni Yuri".split(),
     ("m", "cyrillic"): "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Лев Максим Никита Олег Павел Роман Степан Фёдор".split(),
 }
 #: Syllables of family names.
@@ -102,7 +107,8 @@ def _people(values: Column) -> Column:
 
 def _person(group: Column, name: Column, place: Column, people: Column) -> Column:
     """The person whom a name means: of those it fits, one with a full name, and the last before it or else the first."""
-    fits = F.filter(people, lambda p: (group.isNull() | (p["group"] == group))
+    neutral = group.isNull() | group.startswith("n")
+    fits = F.filter(people, lambda p: (neutral | (p["group"] == group) | p["group"].startswith("n"))
                     & ((p["name"] == name) | (~name.contains(" ") & p["name"].endswith(F.concat(F.lit(" "), name)))))
     best = F.array_max(F.transform(fits, lambda p: F.struct(
         p["name"].contains(" ").alias("full"), (p["place"] <= place).alias("before"),
@@ -144,8 +150,9 @@ def _candidate(entity: Column, kind: Column, seed: Column, attempt: int) -> Colu
     email = F.concat(F.translate(F.substring(seed, 1, 10), "0123456789", "ghjkmnpqrs"), F.lit("@example."), _pick(seed, 3, ["com", "net", "org"]))
     ip = F.concat_ws(".", 1 + _draw(seed, 0, 223), *[_draw(seed, k, 256) for k in (1, 2, 3)])
     card = _with_check_digit(F.concat(F.substring(entity, 1, 1), _digits(seed, size - 2)))
-    # The leading digits tell country and area; the rest is drawn.
-    phone = F.concat(F.substring(entity, F.lit(1), size - 7), _digits(seed, F.least(size, F.lit(7))))
+    # The leading digits tell country and area; the rest is drawn, and more of it where an area is full.
+    drawn = F.least(size, F.lit(DRAWN_DIGITS + attempt))
+    phone = F.concat(F.substring(entity, F.lit(1), size - drawn), _digits(seed, drawn))
     names = [F.when(F.col("entity").startswith("-".join(group)), F.concat(
         F.lit("-".join(group) + ":"), _pick(seed, 0, given), F.lit(" "),
         F.initcap(F.concat(*[_pick(seed, 1 + k % 9, SYLLABLES[group[1]]) for k in range(4 + attempt)]))))
@@ -158,6 +165,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """kind, entity, surrogate for distinct (kind, entity); no surrogate occurs twice or is itself an entity."""
     waiting, settled, attempt = entities, None, 0
     while settled is None or not waiting.isEmpty():
+        if attempt == MAX_ATTEMPTS:
+            raise RuntimeError("the texts hold nearly all numbers of some kind, which leaves none for surrogates")
         seed = F.sha2(F.concat_ws("|", F.lit(key), "kind", "entity", F.lit(attempt)), 256)
         drawn = waiting.withColumn("surrogate", _candidate(F.col("entity"), F.col("kind"), seed, attempt))
         first = drawn.groupBy("kind", F.lower("surrogate").alias("drawn")).agg(F.min("entity").alias("entity"))
@@ -189,8 +198,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Texts of `docs` (doc_id, text) with surrogates in place of personal data.
 
     Returns doc_id, text and n_replaced for each row; a null text stays null. Texts without personal
-    data are unchanged. Rows that repeat a doc_id are treated each by their own text; of fully equal
-    rows that hold personal data, one is returned. Other columns are ignored.
+    data are unchanged. Rows that repeat a doc_id are treated each by their own text, and equal rows all
+    come back. Other columns are ignored.
     """
     work_root(docs.sparkSession)
     signs = F.col("text").rlike(r"@|\d\D?\d|(?:%s)" % _TITLE) & F.col("text").rlike(ANY)
@@ -214,7 +223,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
                .agg(F.array_sort(F.collect_list(F.struct("number", _written(F.col("value"), F.col("kind"), F.col("surrogate"))
                                                          .alias("value")))).alias("values")))
     values = F.concat(F.col("values.value"), F.array(F.lit("")))
-    replaced = (private.dropDuplicates(["doc_id", "digest"])
+    replaced = (private
                 .join(written.withColumnRenamed("doc_id", "id").withColumnRenamed("digest", "own"),
                       F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("own")))
                 .select("doc_id", F.array_join(F.zip_with(F.split("text", F.col("pattern"), -1), values, lambda a, b: F.concat(a, b)), "").alias("text"),
