@@ -28,6 +28,8 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 MIN_RATIO, MIN_RATE = 12.0, 0.5
 SAMPLE_DOCS = 2_000
 PRIOR_PAIRS = 5.0
+#: One identifier is made for so many words of a sampled text.
+IDENTIFIER_STEP = 12
 
 
 def _codes(text: Column) -> Column:
@@ -64,7 +66,7 @@ def train_pair_model(samples: DataFrame) -> list[float]:
 
 
 def identifiers(words: Column) -> Column:
-    """Identifiers, paths and file names made of each three neighbours in an array of words."""
+    """Identifiers, paths and file names made of three neighbours at regular places in an array of words."""
 
     def join(at: Column) -> Column:
         a, b, c = (F.lower(F.get(words, at + k)) for k in range(3))
@@ -76,7 +78,7 @@ def identifiers(words: Column) -> Column:
                   F.concat_ws("_", F.upper(F.substring(a, 1, 3)), date, number, b), F.concat_ws("-", a, b, date)]
         return F.get(F.array(*styles), F.pmod(F.hash(a, b, c), F.lit(len(styles))))
 
-    return F.when(F.size(words) > 2, F.transform(F.sequence(F.lit(0), F.size(words) - 3), join)).otherwise(F.array())
+    return F.when(F.size(words) > 2, F.transform(F.sequence(F.lit(0), F.size(words) - 3, F.lit(IDENTIFIER_STEP)), join)).otherwise(F.array())
 
 
 def labelled_samples(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
