@@ -26,8 +26,12 @@ from postlake.streaming.load import read_sink, start_load
 DRAIN = {"availableNow": True}
 
 
-def log_stream(spark: SparkSession, root: str, max_files: int | None = 1) -> DataFrame:
-    """The message log table of `root` as a file stream of envelopes, from the earliest record."""
+def log_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """The message log table of `root` as a file stream of envelopes, from the earliest record.
+
+    All files that wait make one micro-batch unless `max_files` caps them. Each micro-batch has costs
+    of its own (state of every partition, a pass over the table's keys), which a cap repeats for every few files.
+    """
     return message_stream(spark, stream_glob(catalog.table_path(root, "post_messages")), fmt="parquet",
                           max_per_trigger=max_files)
 
