@@ -38,3 +38,11 @@ def _runs_in_one_micro_batch(spark, tables, job) -> list:
 def test_category_counts_take_all_waiting_files_at_once(spark, tables):
     rows = _runs_in_one_micro_batch(spark, tables, jobs.category_counts_stream)
     assert [(r.category, r.messages) for r in rows] == [("art", 6)]
+
+
+def test_hourly_counts_take_all_waiting_files_at_once(spark, tables):
+    # One more micro-batch without rows follows, in which the watermark moves on.
+    before = _written(spark, "hourly_message_counts_stream")
+    rows = jobs.hourly_message_counts_stream(spark, tables).collect()
+    assert [(r.messages, r.valid_keyed) for r in rows] == [(6, 6)]
+    assert len(_written(spark, "hourly_message_counts_stream")) <= len(before) + 2
