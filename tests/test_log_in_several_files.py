@@ -46,3 +46,8 @@ def test_hourly_counts_take_all_waiting_files_at_once(spark, tables):
     rows = jobs.hourly_message_counts_stream(spark, tables).collect()
     assert [(r.messages, r.valid_keyed) for r in rows] == [(6, 6)]
     assert len(_written(spark, "hourly_message_counts_stream")) <= len(before) + 2
+
+
+def test_load_reads_the_table_once(spark, tables):
+    rows = jobs.stream_insert_new_posts(spark, tables).collect()
+    assert sorted((r.unique_id, r.batch_id) for r in rows) == [("again", 401), ("k0", 401), ("k10", 401), ("k20", 401)]
