@@ -51,3 +51,8 @@ def test_hourly_counts_take_all_waiting_files_at_once(spark, tables):
 def test_load_reads_the_table_once(spark, tables):
     rows = jobs.stream_insert_new_posts(spark, tables).collect()
     assert sorted((r.unique_id, r.batch_id) for r in rows) == [("again", 401), ("k0", 401), ("k10", 401), ("k20", 401)]
+
+
+def test_key_exclusion_reads_the_table_once(spark, tables):
+    rows = _runs_in_one_micro_batch(spark, tables, jobs.exclude_known_keys_stream)
+    assert sorted(r.offset for r in rows) == [0, 1, 10, 11, 20, 21]
