@@ -4,9 +4,9 @@ Links are (node, via) pairs: two nodes are connected when they share a `via` val
 directly or through other nodes. Every node starts labelled by itself; each round,
 every `via` takes the smallest label of its nodes and every node the smallest label of
 its vias, then the label of its label (pointer jumping, so a long chain needs about
-logarithmically many rounds). Labels only decrease, and the loop stops when a round
-changes nothing, so each component ends labelled by its smallest node. Links are never expanded into node pairs,
-so a `via` shared by many nodes costs one row per node, not one per pair.
+logarithmically many rounds). The loop stops when all nodes of every `via` have the same
+label, which is then the smallest node of their component. Links are never expanded into node
+pairs, so a `via` shared by many nodes costs one row per node, not one per pair.
 """
 
 from __future__ import annotations
@@ -26,19 +26,15 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     work_root(spark)
     edges = links.select("node", "via").where(F.col("node").isNotNull() & F.col("via").isNotNull()).distinct()
     edges = edges.checkpoint()
-    labels = edges.groupBy("node").agg(F.min("node").alias("component")).checkpoint()
-    settled = False
-    while not settled:
-        via_label = edges.join(labels, "node").groupBy("via").agg(F.min("component").alias("_c"))
-        proposed = edges.join(via_label, "via").groupBy("node").agg(F.min("_c").alias("_c"))
-        stepped = (labels.join(proposed, "node", "left")
-                   .select("node", F.least("component", F.coalesce("_c", "component")).alias("component"),
-                           F.col("component").alias("_old")))
-        # Pointer jumping: a node also takes its label's label, which halves long chains per round.
-        parents = stepped.select(F.col("node").alias("component"), F.col("component").alias("_jump"))
-        jumped = (stepped.join(parents, "component", "left")
-                  .select("node", F.least("component", F.coalesce("_jump", "component")).alias("component"), "_old"))
-        updated = jumped.withColumn("_changed", F.col("component") < F.col("_old")).checkpoint()
-        settled = updated.filter("_changed").isEmpty()
-        labels = updated.select("node", "component")
-    return labels
+    labels = edges.select("node", F.col("node").alias("component")).distinct()
+    labelled = edges.withColumn("component", F.col("node"))
+    while True:
+        via_labels = labelled.groupBy("via").agg(F.min("component").alias("_c"), F.max("component").alias("_last")).checkpoint()
+        if via_labels.filter("_c <> _last").isEmpty():
+            return labels
+        # A node's own label is among those of its vias, so it never rises.
+        stepped = edges.join(via_labels.select("via", "_c"), "via").groupBy("node").agg(F.min("_c").alias("_c"))
+        # Pointer jumping: a node takes its label's label, which halves long chains per round.
+        parents = stepped.select(F.col("node").alias("_c"), F.col("_c").alias("component"))
+        labels = stepped.join(parents, "_c").select("node", "component").checkpoint()
+        labelled = edges.join(labels, "node")
