@@ -110,7 +110,7 @@ def parse_messages(df: DataFrame) -> DataFrame:
 
 
 def reject_columns(df: DataFrame, value: str = "value") -> list:
-    """`payload` (the value as UTF-8 text) and `errors` (reason codes, NULL for an accepted message).
+    """`payload` (the value as UTF-8 text) and `errors` (reason codes), both NULL for an accepted message.
 
     Expects the columns of `with_payload`. A message is rejected when its payload is corrupt
     (not UTF-8, not one JSON object, or an `index` that is not a 32-bit JSON integer) or when
@@ -129,7 +129,7 @@ def reject_columns(df: DataFrame, value: str = "value") -> list:
               .when(malformed, F.array(F.lit("malformed_json")))
               .when(F.col(CORRUPT).isNotNull(), F.array(F.lit("index_not_int32")))
               .otherwise(F.array(F.lit("missing_unique_id"))))
-    return [shown.alias("payload"), errors.alias("errors")]
+    return [F.when(bad, shown).alias("payload"), errors.alias("errors")]
 
 
 def message_rejects(df: DataFrame) -> DataFrame:

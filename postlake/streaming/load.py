@@ -73,9 +73,9 @@ def load_batch(spark: SparkSession, messages: DataFrame, sink: str, ledger: str,
     number = batch_number(spark, ledger, query_id, epoch_id)
     if after_numbering is not None:
         after_numbering(epoch_id, number)
-    # One parse of the micro-batch feeds both the rejects and the new rows.
+    # One parse of the micro-batch feeds both the rejects and the new rows. The raw value is not kept with it.
     parsed = with_payload(messages.select("partition", "offset", "timestamp", "value"))
-    routed = parsed.select("*", *reject_columns(parsed)).persist(StorageLevel.MEMORY_AND_DISK)
+    routed = parsed.select("*", *reject_columns(parsed)).drop("value").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Rejects of an epoch are replaced as a whole, so a replay writes them once.
         (routed.filter(F.col("errors").isNotNull()).select("partition", "offset", "payload", "errors")

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from postlake.operators.contract import validate
 from postlake.plans.batch import run_batch
 from postlake.domain import ENVELOPE_SCHEMA
-from postlake.sources import lake_rejects, message_stream, parse_messages
+from postlake.sources import lake_rejects, message_stream, parse_messages, reject_columns, with_payload
 from postlake.sources.messages import kafka_options, load_trigger
 from postlake.streaming.load import read_sink, start_load
-from tests.streams import add_file, envelopes
+from tests.streams import add_file, envelopes, post
 
 BASE = {"category": "art", "index": 1, "unique_id": "u1", "title": "Ink study", "description": "Brush work",
         "follower_count": "25k", "tag_list": "ink,paper", "is_image_or_video": "image",
@@ -105,3 +105,12 @@ def test_a_load_is_due_by_count_or_by_time():
                        "maxOffsetsPerTrigger": "1000", "maxTriggerDelay": "1s"}
     assert "maxTriggerDelay" not in kafka_options({}, max_per_trigger=None)
     assert load_trigger("kafka") == {"processingTime": "0 seconds"}
+
+
+def test_accepted_messages_are_not_kept_a_second_time_as_text(spark):
+    # The second payload is cut off on purpose.
+    messages = spark.createDataFrame(envelopes([post("a"), '{"unique_id": "b"', post(None)], 0), ENVELOPE_SCHEMA)
+    parsed = with_payload(messages.select("offset", "value"))
+    rows = parsed.select("offset", *reject_columns(parsed)).orderBy("offset").collect()
+    assert [(r.payload is None, r.errors) for r in rows] == [
+        (True, None), (False, ["malformed_json"]), (False, ["missing_unique_id"])]
